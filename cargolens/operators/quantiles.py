@@ -7,6 +7,8 @@ Spark's built-in ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, so a hot group (one HS code can hold a tenth of all rows)
 would have to fit in one task's memory. Instead this operator
 
+0. sorts groups of bounded size (``small_rows``) whole in one task; only
+   bigger groups take the path below,
 1. pre-aggregates to distinct ``(keys, value, count)`` rows (map-side combine),
 2. cuts each group into value slices at approximate quantiles of its distinct
    values, so every slice is a bounded share of the group,
@@ -29,6 +31,8 @@ from cargolens.operators.keys import CONST_KEY, join_on_keys, with_group_keys
 
 DEFAULT_SLICES = 32
 SLICE_ACCURACY = 1000
+# Groups with at most this many values are sorted whole inside one task.
+SMALL_GROUP_ROWS = 100_000
 
 
 def _names(probs: Sequence[float], names: Sequence[str] | None) -> list[str]:
@@ -39,30 +43,30 @@ def _names(probs: Sequence[float], names: Sequence[str] | None) -> list[str]:
     return list(names)
 
 
-def group_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    names: Sequence[str] | None = None,
-    *,
-    slices: int = DEFAULT_SLICES,
-    count_name: str = "_n",
-) -> DataFrame:
-    """Exact linear-interpolated quantiles of ``value`` per group of ``keys``.
+def _interpolate(pos, lo, hi):
+    frac = pos - F.floor(pos)
+    return lo + (hi - lo) * frac
 
-    Null and NaN values are left out; a null key is its own group. Returns one
-    row per group with at least one value: the keys, ``count_name`` (number of
-    values) and one column per probability.
-    """
-    names = _names(probs, names)
-    df, gkeys = with_group_keys(df, keys)
-    base = (
-        df.select(*gkeys, nan_to_null(F.col(value).cast("double")).alias("_v"))
-        .where(F.col("_v").isNotNull())
-        .groupBy(*gkeys, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
+
+def _small_groups(vals: DataFrame, gkeys: list[str], probs: Sequence[float], names: list[str]) -> DataFrame:
+    """Exact quantiles of groups small enough to sort in one task."""
+    grouped = vals.groupBy(*gkeys).agg(
+        F.first("_n").alias("_n"), F.sort_array(F.collect_list("_v")).alias("_arr")
     )
+    out = []
+    for p, name in zip(probs, names):
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        lo = F.element_at("_arr", (F.floor(pos) + 1).cast("int"))
+        hi = F.element_at("_arr", (F.ceil(pos) + 1).cast("int"))
+        out.append(_interpolate(pos, lo, hi).alias(name))
+    return grouped.select(*gkeys, "_n", *out)
+
+
+def _large_groups(
+    vals: DataFrame, gkeys: list[str], probs: Sequence[float], names: list[str], slices: int
+) -> DataFrame:
+    """Exact quantiles of big groups without gathering a group into one task."""
+    base = vals.groupBy(*gkeys, "_n", "_v").agg(F.count(F.lit(1)).alias("_c"))
     cuts = [i / slices for i in range(1, slices)]
     pos = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
     ranks = []
@@ -70,15 +74,11 @@ def group_quantiles(
         ranks += [F.floor(p0).cast("bigint") + 1, F.ceil(p0).cast("bigint") + 1]
     stats = (
         base.groupBy(*gkeys)
-        .agg(
-            F.sum("_c").alias("_n"),
-            F.percentile_approx("_v", cuts, SLICE_ACCURACY).alias("_cuts"),
-        )
-        .withColumn("_ranks", F.array(*ranks))
+        .agg(F.percentile_approx("_v", cuts, SLICE_ACCURACY).alias("_cuts"))
     )
     sliced = join_on_keys(base, stats, gkeys).withColumn(
         "_s", F.size(F.filter("_cuts", lambda s: s < F.col("_v")))
-    )
+    ).withColumn("_ranks", F.array(*ranks)).drop("_cuts")
     before = Window.partitionBy(*gkeys).orderBy("_s").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -92,7 +92,7 @@ def group_quantiles(
         Window.unboundedPreceding, Window.currentRow
     )
     ranked = (
-        join_on_keys(sliced.drop("_cuts"), offsets, [*gkeys, "_s"])
+        join_on_keys(sliced, offsets, [*gkeys, "_s"])
         .withColumn("_end", F.col("_off") + F.sum("_c").over(running))
         .withColumn("_start", F.col("_end") - F.col("_c") + 1)
     )
@@ -115,12 +115,41 @@ def group_quantiles(
         F.first("_n").alias("_n"),
         *[F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(f"_r{i}") for i in range(2 * len(probs))],
     )
-    out = []
-    for j, (p0, name) in enumerate(zip(pos, names)):
-        lo, hi = F.col(f"_r{2 * j}"), F.col(f"_r{2 * j + 1}")
-        frac = p0 - F.floor(p0)
-        out.append((lo + (hi - lo) * frac).alias(name))
-    result = picked.select(*gkeys, F.col("_n").alias(count_name), *out)
+    out = [
+        _interpolate(p0, F.col(f"_r{2 * j}"), F.col(f"_r{2 * j + 1}")).alias(name)
+        for j, (p0, name) in enumerate(zip(pos, names))
+    ]
+    return picked.select(*gkeys, "_n", *out)
+
+
+def group_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: Sequence[float],
+    names: Sequence[str] | None = None,
+    *,
+    slices: int = DEFAULT_SLICES,
+    small_rows: int = SMALL_GROUP_ROWS,
+    count_name: str = "_n",
+) -> DataFrame:
+    """Exact linear-interpolated quantiles of ``value`` per group of ``keys``.
+
+    Null and NaN values are left out; a null key is its own group. Returns one
+    row per group with at least one value: the keys, ``count_name`` (number of
+    values) and one column per probability. Groups of at most ``small_rows``
+    values are sorted in one task; larger groups are cut into value slices.
+    """
+    names = _names(probs, names)
+    df, gkeys = with_group_keys(df, keys)
+    vals = df.select(*gkeys, nan_to_null(F.col(value).cast("double")).alias("_v")).where(
+        F.col("_v").isNotNull()
+    )
+    sizes = vals.groupBy(*gkeys).agg(F.count(F.lit(1)).alias("_n"))
+    routed = join_on_keys(vals, sizes, gkeys)
+    small = _small_groups(routed.where(F.col("_n") <= small_rows), gkeys, probs, names)
+    large = _large_groups(routed.where(F.col("_n") > small_rows), gkeys, probs, names, slices)
+    result = small.unionByName(large).withColumnRenamed("_n", count_name)
     if not keys:
         result = result.drop(CONST_KEY)
     return result
