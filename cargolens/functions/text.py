@@ -66,12 +66,13 @@ def word_count(c: str | Column) -> Column:
 
 
 def bigrams(tok: str | Column) -> Column:
-    """Adjacent token pairs joined by one space, in order."""
+    """Adjacent token pairs joined by one space, in order.
+
+    Pass a column reference (not an expression): the array is read twice.
+    """
     t = _col(tok)
-    return F.transform(
-        F.slice(t, 2, F.greatest(F.size(t) - 1, F.lit(0))),
-        lambda x, i: F.concat_ws(" ", F.element_at(t, i + 1), x),
-    )
+    n = F.greatest(F.size(t) - 1, F.lit(0))
+    return F.zip_with(F.slice(t, 1, n), F.slice(t, 2, n), lambda a, b: F.concat_ws(" ", a, b))
 
 
 def unigrams_and_bigrams(tok: str | Column) -> Column:
