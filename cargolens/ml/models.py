@@ -142,9 +142,10 @@ def _fm_output_stages(mean: float) -> list:
     return [shift, dense]
 
 
-FINAL_STAGE = SQLTransformer(
-    statement="SELECT *, fm_log + _gbt_out AS log_pred, exp(fm_log + _gbt_out) AS pred FROM __THIS__"
-)
+def _final_stage() -> SQLTransformer:
+    return SQLTransformer(
+        statement="SELECT *, fm_log + _gbt_out AS log_pred, exp(fm_log + _gbt_out) AS pred FROM __THIS__"
+    )
 
 
 def _gbt(cfg: ValueModelConfig, rounds: int) -> GBTRegressor:
@@ -256,7 +257,7 @@ def fit_value_model(train: DataFrame, validation: DataFrame, cfg: ValueModelConf
     history = _round_history(full, tr2, va)
     best, run = early_stop(history, cfg.patience)
     gbt = full if best + 1 == cfg.rounds else _gbt(cfg, best + 1).fit(tr2)
-    model = PipelineModel([*feature_stages(enc), fm, *_fm_output_stages(enc.label_mean), gbt, FINAL_STAGE])
+    model = PipelineModel([*feature_stages(enc), fm, *_fm_output_stages(enc.label_mean), gbt, _final_stage()])
     for d in (tr, tr2, va):
         d.unpersist()
     return FittedValueModel(model, enc, run, best, cfg)

@@ -277,3 +277,32 @@ def drop_singleton_chapters(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_small_groups(raw, ["hscode_02"], 2, "chapter_rows").select(
         "record_id", "hscode_02", "chapter_rows"
     )
+
+
+# --- shipment_dummies -------------------------------------------------------
+
+MAX_DUMMIES = 1000
+
+
+def to_dummies(df: DataFrame, col: str, max_values: int = MAX_DUMMIES) -> DataFrame:
+    """Replace ``col`` by one boolean column ``<col>_<value>`` per distinct value.
+
+    The distinct values become column names, so they are read on the driver;
+    more than ``max_values`` of them is an error rather than a silently wide
+    table. A null value is false in every indicator.
+    """
+    values = [
+        r[0]
+        for r in df.where(F.col(col).isNotNull()).select(col).distinct().orderBy(col).limit(max_values + 1).collect()
+    ]
+    if len(values) > max_values:
+        raise ValueError(f"{col} has more than {max_values} distinct values")
+    dummies = [F.coalesce(F.col(col) == F.lit(v), F.lit(False)).alias(f"{col}_{v}") for v in values]
+    return df.select(*[c for c in df.columns if c != col], *dummies)
+
+
+def shipment_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bills with their arrival month replaced by one indicator column per month."""
+    raw = read_shipments(spark, data_dir, ["record_id", "date_estimated_arrival"])
+    months = raw.select("record_id", month_abbrev("date_estimated_arrival").alias("ade_month"))
+    return to_dummies(months, "ade_month")

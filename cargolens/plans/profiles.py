@@ -13,6 +13,7 @@ from cargolens.operators.quantiles import group_quantiles, group_quantiles_appro
 from cargolens.plans.sqlparts import nan_null
 from cargolens.sources.tables import (
     DOUBLE_PROVIDER_COLUMNS,
+    PROVIDER_COLUMNS,
     STRING_PROVIDER_COLUMNS,
     read_shipments,
     read_table,
@@ -36,6 +37,16 @@ def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- missing_value_report ---------------------------------------------------
 
+BOL_COLUMNS = ("record_id", *PROVIDER_COLUMNS, "loaded_at", "source_file")
+
+MISSING_VALUE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", m AS missing, n - m AS present, 100.0 * m / n AS pct FROM (
+  SELECT count(*) FILTER (WHERE {c} IS NULL{f' OR isnan({c})' if c in DOUBLE_PROVIDER_COLUMNS else ''}) AS m,
+         count(*) AS n FROM bol_shipments)"""
+    for c in BOL_COLUMNS
+)
+
+
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing (null, or NaN in doubles) and present counts for every bill column."""
     return missing_report(read_table(spark, data_dir, "bol_shipments"))
