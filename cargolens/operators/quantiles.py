@@ -48,11 +48,18 @@ def _interpolate(pos, lo, hi):
     return lo + (hi - lo) * frac
 
 
-def _small_groups(vals: DataFrame, gkeys: list[str], probs: Sequence[float], names: list[str]) -> DataFrame:
-    """Exact quantiles of groups small enough to sort in one task."""
-    grouped = vals.groupBy(*gkeys).agg(
-        F.first("_n").alias("_n"), F.sort_array(F.collect_list("_v")).alias("_arr")
+def _small_groups(base: DataFrame, gkeys: list[str], probs: Sequence[float], names: list[str]) -> DataFrame:
+    """Exact quantiles of groups small enough to sort in one task.
+
+    ``base`` holds distinct ``(keys, _v, _c)``; the sorted pairs are expanded by
+    their counts into the group's sorted values (at most ``small_rows`` long).
+    """
+    grouped = base.groupBy(*gkeys).agg(
+        F.first("_n").alias("_n"),
+        F.sort_array(F.collect_list(F.struct("_v", "_c"))).alias("_pairs"),
     )
+    values = F.flatten(F.transform("_pairs", lambda p: F.array_repeat(p["_v"], p["_c"].cast("int"))))
+    grouped = grouped.select(*gkeys, "_n", values.alias("_arr"))
     out = []
     for p, name in zip(probs, names):
         pos = F.lit(float(p)) * (F.col("_n") - 1)
@@ -63,10 +70,12 @@ def _small_groups(vals: DataFrame, gkeys: list[str], probs: Sequence[float], nam
 
 
 def _large_groups(
-    vals: DataFrame, gkeys: list[str], probs: Sequence[float], names: list[str], slices: int
+    base: DataFrame, gkeys: list[str], probs: Sequence[float], names: list[str], slices: int
 ) -> DataFrame:
-    """Exact quantiles of big groups without gathering a group into one task."""
-    base = vals.groupBy(*gkeys, "_n", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    """Exact quantiles of big groups without gathering a group into one task.
+
+    ``base`` holds distinct ``(keys, _v, _c)`` with the group size ``_n``.
+    """
     cuts = [i / slices for i in range(1, slices)]
     pos = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
     ranks = []
@@ -142,11 +151,15 @@ def group_quantiles(
     """
     names = _names(probs, names)
     df, gkeys = with_group_keys(df, keys)
-    vals = df.select(*gkeys, nan_to_null(F.col(value).cast("double")).alias("_v")).where(
-        F.col("_v").isNotNull()
+    base = (
+        df.where(F.col(value).isNotNull())
+        .select(*gkeys, nan_to_null(F.col(value).cast("double")).alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .groupBy(*gkeys, "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
-    sizes = vals.groupBy(*gkeys).agg(F.count(F.lit(1)).alias("_n"))
-    routed = join_on_keys(vals, sizes, gkeys)
+    sizes = base.groupBy(*gkeys).agg(F.sum("_c").alias("_n"))
+    routed = join_on_keys(base, sizes, gkeys)
     small = _small_groups(routed.where(F.col("_n") <= small_rows), gkeys, probs, names)
     large = _large_groups(routed.where(F.col("_n") > small_rows), gkeys, probs, names, slices)
     result = small.unionByName(large).withColumnRenamed("_n", count_name)

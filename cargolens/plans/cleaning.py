@@ -244,7 +244,9 @@ WHERE r.weight >= greatest(b.lo, 10) AND r.weight <= b.hi
 
 def code_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills whose weight lies within their code's 1%-99% quantiles, floor 10 kg."""
-    raw = read_shipments(spark, data_dir, ["record_id", "hscode_04", "harmonized_weight"])
+    raw = read_shipments(spark, data_dir, ["record_id", "hscode_04", "harmonized_weight"]).where(
+        F.col("harmonized_weight").isNotNull()
+    )
     rows = raw.select(
         "record_id", "hscode_04", nan_to_null("harmonized_weight").alias("weight")
     ).where(F.col("weight").isNotNull())

@@ -16,7 +16,7 @@ from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolens import __version__
@@ -35,18 +35,19 @@ from cargolens.ml.models import (
     tokens_sql,
 )
 from cargolens.ml.vocab import frequency_vocabulary, sorted_vocabulary, term_counts
+from cargolens.operators.dedup import keep_first
 from cargolens.operators.splits import stratified_split, uniform_sample
 from cargolens.plans.cleaning import valid_shipments
 from cargolens.plans.preparation import chapter_split, read_prepared
 from cargolens.plans.sqlparts import VALID_CTE
-from cargolens.session import cut_lineage, shared_dir
+from cargolens.session import cut_lineage, is_complete, shared_dir
 from cargolens.sources.tables import read_shipments
 
 SEED = 42
 MODEL_INPUTS = ["ade_month", "hscode_04", "description", "weight"]
 
 
-def model_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def build_model_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Prepared shipments for modelling with a ``split`` column.
 
     One row per bill (a bill listed under two sections is kept once, with the
@@ -55,9 +56,11 @@ def model_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFram
     value in 2022 dollars and ``label`` its natural log.
     """
     prepared = read_prepared(spark, data_dir)
-    w = Window.partitionBy("record_id").orderBy("hssection")
-    one = prepared.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-    rows = one.select(
+    first = keep_first(
+        prepared, ["record_id"], ["hssection"],
+        ["hscode_02", "ade_month", "hscode_04", "hscode_04_desc_short", "description", "weight", "value_2022"],
+    )
+    rows = first.select(
         "record_id", "hscode_02", "ade_month", "hscode_04", "hscode_04_desc_short", "description", "weight",
         F.col("value_2022").alias("value"), log_target("value_2022").alias("label"),
     ).where(F.col("label").isNotNull())
@@ -66,7 +69,18 @@ def model_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFram
         split.where(F.col("split") == "train").drop("split"), "ade_month", "record_id", 0.8, seed + 1,
         "train", "validation",
     )
-    return cut_lineage(train.unionByName(split.where(F.col("split") == "test")))
+    return train.unionByName(split.where(F.col("split") == "test"))
+
+
+def model_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """The model rows of ``data_dir``, written once to the shared folder and read
+    back by every later job (the written table also cuts the long lineage of the
+    preparation)."""
+    key = hashlib.sha1(json.dumps([os.path.abspath(data_dir), __version__, seed]).encode()).hexdigest()[:16]
+    path = f"{shared_dir(spark)}/model-rows-{key}"
+    if not is_complete(spark, path):
+        build_model_rows(spark, data_dir, seed).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _model_key(data_dir: str, cfg: ValueModelConfig) -> str:
@@ -121,6 +135,14 @@ def saved_value_model(spark: SparkSession, data_dir: str, cfg: ValueModelConfig
     return fitted, model_rows(spark, data_dir)
 
 
+def saved_model_only(spark: SparkSession, data_dir: str, cfg: ValueModelConfig = ValueModelConfig()) -> FittedValueModel:
+    """The saved value model alone, for jobs that only score new records."""
+    try:
+        return load_fitted(spark, model_path(spark, data_dir, cfg), cfg)
+    except Exception:
+        return train_and_save(spark, data_dir, cfg)[0]
+
+
 def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted, rows = saved_value_model(spark, data_dir)
     return fitted.model.transform(rows).select(*rows.columns, "log_pred", "pred")
