@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from cargolens.functions.numeric import nan_to_null
 from cargolens.operators.keys import CONST_KEY, join_on_keys, with_group_keys
 
-DEFAULT_SLICES = 32
+DEFAULT_SLICES = 256
 SLICE_ACCURACY = 1000
 # Groups with at most this many values are sorted whole inside one task.
 SMALL_GROUP_ROWS = 100_000

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cargolens.operators.keys import CONST_KEY, join_on_keys, with_group_keys
 
-SLICE_BITS = 8
+SLICE_BITS = 12
 
 
 def seeded_hash(id_col: str | Column, seed: int) -> Column:
@@ -112,7 +112,7 @@ def stratified_split(
     sizes = ranked.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n"))
     quotas = exact_quotas(sizes, [stratum], "_n", fraction, "_quota").drop("_n")
     return (
-        join_on_keys(ranked, F.broadcast(quotas), [stratum])
+        join_on_keys(ranked, quotas, [stratum])
         .withColumn(split_col, F.when(F.col("_rank") <= F.col("_quota"), first).otherwise(second))
         .drop("_rank", "_quota")
     )
