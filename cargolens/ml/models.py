@@ -103,7 +103,7 @@ def fit_encoders(train: DataFrame, cfg: ValueModelConfig) -> Encoders:
     """Fit vocabularies, weight edges and the label mean on training rows only."""
     months = _collect_terms(frequency_vocabulary(term_counts(train, "ade_month")))
     codes = [UNKNOWN_SLOT, *_collect_terms(sorted_vocabulary(train, "hscode_04"))]
-    toks = train.select(F.explode(F.expr(tokens_sql("description"))).alias("term"))
+    toks = train.select(F.explode_outer(F.expr(tokens_sql("description"))).alias("term"))
     tokens = _collect_terms(frequency_vocabulary(term_counts(toks), max_terms=cfg.max_tokens))
     splits = _edges(train, "weight", cfg.weight_bins)
     mean = train.agg(F.avg("label")).first()[0]

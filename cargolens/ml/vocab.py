@@ -69,19 +69,27 @@ def token_ids(
     unknown_id: int,
     out: str,
 ) -> DataFrame:
-    """Map each row's token array to an id array (in token order); unknown tokens
-    get ``unknown_id``. Rows keep their other columns; a null array stays null."""
-    exploded = df.select(id_col, F.posexplode_outer(tokens_col).alias("_pos", "_tok"))
-    v = vocab.select(F.col("term").alias("_tok"), F.col("id").alias("_id"))
-    mapped = exploded.join(F.broadcast(v), "_tok", "left").withColumn(
-        "_id", F.when(F.col("_pos").isNotNull(), F.coalesce("_id", F.lit(unknown_id)))
+    """``(id_col, out)``: each row's token array mapped to an id array in token
+    order; unknown tokens get ``unknown_id`` and a null array stays null.
+
+    ``id_col`` must identify rows. The tokens are exploded (outer, so empty and
+    null arrays keep their row), joined to the broadcast vocabulary and
+    regrouped by id; the input is not joined back, so the token arrays are
+    computed once. When the input is already partitioned by ``id_col`` the
+    regrouping needs no shuffle.
+    """
+    exploded = df.select(
+        id_col, F.col(tokens_col).isNull().alias("_null"), F.posexplode_outer(tokens_col).alias("_pos", "_tok")
     )
+    v = vocab.select(F.col("term").alias("_tok"), F.col("id").alias("_id"))
+    mapped = exploded.join(F.broadcast(v), "_tok", "left")
+    pair = F.struct("_pos", F.coalesce("_id", F.lit(unknown_id)).alias("_id"))
     regrouped = mapped.groupBy(id_col).agg(
-        F.array_sort(F.collect_list(F.when(F.col("_pos").isNotNull(), F.struct("_pos", "_id")))).alias("_pairs")
+        F.max("_null").alias("_null"),
+        F.array_sort(F.collect_list(F.when(F.col("_pos").isNotNull(), pair))).alias("_pairs"),
     )
     ids = F.transform("_pairs", lambda p: p["_id"].cast("int"))
-    joined = df.join(regrouped, id_col, "left")
-    return joined.withColumn(out, F.when(F.col(tokens_col).isNotNull(), ids)).drop("_pairs")
+    return regrouped.select(id_col, F.when(~F.col("_null"), ids).alias(out))
 
 
 def pad_right(arr: Column | str, length: int, pad: int = 0) -> Column:

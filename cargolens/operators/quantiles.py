@@ -17,6 +17,10 @@ would have to fit in one task's memory. Instead this operator
 4. keeps only the rows whose rank range holds a wanted rank.
 
 Every step is a distributed aggregate, window or join; nothing is collected.
+The pre-aggregated table of step 1 feeds several branches, so it is written
+once to the shared checkpoint folder rather than recomputed from the input by
+each branch; the big-group branch is planned only when some group is too big
+to sort in one task.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from pyspark.sql import functions as F
 
 from cargolens.functions.numeric import nan_to_null
 from cargolens.operators.keys import CONST_KEY, join_on_keys, with_group_keys
+from cargolens.session import cut_lineage
 
 DEFAULT_SLICES = 256
 SLICE_ACCURACY = 1000
@@ -159,10 +164,12 @@ def group_quantiles(
         .agg(F.count(F.lit(1)).alias("_c"))
     )
     sizes = base.groupBy(*gkeys).agg(F.sum("_c").alias("_n"))
-    routed = join_on_keys(base, sizes, gkeys)
-    small = _small_groups(routed.where(F.col("_n") <= small_rows), gkeys, probs, names)
-    large = _large_groups(routed.where(F.col("_n") > small_rows), gkeys, probs, names, slices)
-    result = small.unionByName(large).withColumnRenamed("_n", count_name)
+    routed = cut_lineage(join_on_keys(base, sizes, gkeys))
+    result = _small_groups(routed.where(F.col("_n") <= small_rows), gkeys, probs, names)
+    big = routed.where(F.col("_n") > small_rows)
+    if not big.isEmpty():
+        result = result.unionByName(_large_groups(big, gkeys, probs, names, slices))
+    result = result.withColumnRenamed("_n", count_name)
     if not keys:
         result = result.drop(CONST_KEY)
     return result

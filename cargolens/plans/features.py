@@ -183,7 +183,7 @@ DESCRIPTION_VOCABULARY_SQL = "SELECT * FROM " + _token_vocab_sql()
 
 def description_counts(raw: DataFrame, null_as_unknown: bool = True) -> DataFrame:
     text = fill_unknown("container_description_text") if null_as_unknown else F.col("container_description_text")
-    return term_counts(raw.select(F.explode(tokens(text)).alias("term")))
+    return term_counts(raw.select(F.explode_outer(tokens(text)).alias("term")))
 
 
 def description_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +209,7 @@ def sequence_ids(df: DataFrame, text_col: str, vocab: DataFrame, length: int = S
     """Fixed-length token-id sequences: first ``length`` tokens, unknown 1, padding 0."""
     toks = df.withColumn("_tok", F.slice(tokens(fill_unknown(text_col)), 1, length))
     mapped = token_ids(toks, "record_id", "_tok", vocab, 1, "_ids")
-    return mapped.withColumn("ids", pad_right("_ids", length, 0)).drop("_tok", "_ids")
+    return mapped.select("record_id", pad_right("_ids", length, 0).alias("ids"))
 
 
 def description_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +249,7 @@ def description_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     toks = raw.select("record_id", tokens("container_description_text").alias("_t"))
     grams = toks.select("record_id", unigrams_and_bigrams("_t").alias("ng"))
     vocab = frequency_vocabulary(
-        term_counts(grams.select(F.explode("ng").alias("term"))), first_id=1, max_terms=MAX_TOKENS - 1
+        term_counts(grams.select(F.explode_outer("ng").alias("term"))), first_id=1, max_terms=MAX_TOKENS - 1
     )
     return multi_hot_ids(grams, "record_id", "ng", vocab).select("record_id", "present")
 
@@ -275,7 +275,7 @@ def tfidf(docs: DataFrame, id_col: str, tokens_col: str, vocab: DataFrame) -> Da
     """Per document and vocabulary term: tf, idf = ln(1 + N / (1 + df)) and tf * idf."""
     n = docs.agg(F.count(F.lit(1)).alias("_N"), F.lit(1).alias("_one"))
     tf = (
-        docs.select(id_col, F.explode(tokens_col).alias("term"))
+        docs.select(id_col, F.explode_outer(tokens_col).alias("term"))
         .join(F.broadcast(vocab.select("term", "id")), "term")
         .groupBy(id_col, "term", "id")
         .agg(F.count(F.lit(1)).cast("int").alias("tf"))
@@ -286,7 +286,8 @@ def tfidf(docs: DataFrame, id_col: str, tokens_col: str, vocab: DataFrame) -> Da
         .join(F.broadcast(n), "_one")
         .select("term", F.log(1 + F.col("_N") / (1 + F.col("_df"))).alias("idf"))
     )
-    return tf.join(idf, "term").withColumn("weight", F.col("tf") * F.col("idf"))
+    # One idf row per vocabulary term: bounded by the vocabulary cap, so broadcast.
+    return tf.join(F.broadcast(idf), "term").withColumn("weight", F.col("tf") * F.col("idf"))
 
 
 def description_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +297,7 @@ def description_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     docs = raw.select("record_id", tokens("container_description_text").alias("t"))
     vocab = frequency_vocabulary(
-        term_counts(docs.select(F.explode("t").alias("term"))), first_id=1, max_terms=MAX_TOKENS - 1
+        term_counts(docs.select(F.explode_outer("t").alias("term"))), first_id=1, max_terms=MAX_TOKENS - 1
     )
     return tfidf(docs, "record_id", "t", vocab).select("record_id", "term", "id", "tf", "idf", "weight")
 

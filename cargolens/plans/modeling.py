@@ -308,7 +308,7 @@ def linear_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     train = rows.where("split = 'train'")
     months = [r["term"] for r in frequency_vocabulary(term_counts(train, "ade_month")).orderBy("id").collect()]
     codes = [UNKNOWN_SLOT] + [r["term"] for r in sorted_vocabulary(train, "hscode_04").orderBy("id").collect()]
-    terms = train.select(F.explode(F.expr(_desc_terms_sql("hscode_04_desc_short", False, 16))).alias("term"))
+    terms = train.select(F.explode_outer(F.expr(_desc_terms_sql("hscode_04_desc_short", False, 16))).alias("term"))
     toks = [r["term"] for r in frequency_vocabulary(term_counts(terms), max_terms=20_000).orderBy("id").collect()]
     m = moments(train.withColumn("weight", F.col("weight").cast("double")), "weight").first()
     sd = max((m["_var"] or 0.0) ** 0.5, 1e-7)
@@ -339,7 +339,7 @@ def ngram_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     train = rows.where("split = 'train'")
     months = [r["term"] for r in frequency_vocabulary(term_counts(train, "ade_month")).orderBy("id").collect()]
     codes = [UNKNOWN_SLOT] + [r["term"] for r in sorted_vocabulary(train, "hscode_04").orderBy("id").collect()]
-    terms = train.select(F.explode(F.expr(_desc_terms_sql("description", True))).alias("term"))
+    terms = train.select(F.explode_outer(F.expr(_desc_terms_sql("description", True))).alias("term"))
     grams = [r["term"] for r in frequency_vocabulary(term_counts(terms), max_terms=20_000).orderBy("id").collect()]
     splits = _edges(train, "weight", 32)
     from pyspark.ml.feature import Bucketizer

@@ -56,7 +56,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 
     Used between iterative passes whose plans would otherwise grow with every
-    pass. The checkpoint is reliable: a lost executor does not lose it.
+    pass, and for intermediate tables that several branches of a plan read.
+    The checkpoint is reliable, so a lost executor does not lose it, and it
+    keeps the plan's output partitioning: a later grouping on the same keys
+    needs no new shuffle.
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
