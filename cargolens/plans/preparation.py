@@ -51,10 +51,15 @@ STAGES = (
 )
 
 
+def sectioned_rows(raw: DataFrame, hs: DataFrame) -> DataFrame:
+    """Valid bills with their section (a bill whose chapter has two sections gives two rows)."""
+    return add_hs_section(valid_rows(raw), hs, "inner").where(F.col("hssection").isNotNull())
+
+
 def trim_candidates(raw: DataFrame, hs: DataFrame) -> DataFrame:
-    """Valid bills with their section; rows equal in the thirteen columns collapse."""
-    joined = add_hs_section(valid_rows(raw), hs, "inner").where(F.col("hssection").isNotNull())
-    return distinct_payload(joined, [*PROVIDER_COLUMNS, "hssection"])
+    """Valid bills with their section; rows equal in the thirteen columns collapse
+    into the one with the smallest record_id."""
+    return distinct_payload(sectioned_rows(raw, hs), [*PROVIDER_COLUMNS, "hssection"])
 
 
 def narrow(cand: DataFrame) -> DataFrame:
@@ -206,9 +211,13 @@ def prepare(
     bin (from the truncated weight). Text is cleaned and upper-cased, numbers
     truncated toward zero, and rows equal in everything but record_id collapse.
     """
-    cand = trim_candidates(raw, hs)
+    sectioned = sectioned_rows(raw, hs)
+    cand = distinct_payload(sectioned, [*PROVIDER_COLUMNS, "hssection"])
     survivors = trim_stages(narrow(cand), cfg)[-1][1].select("record_id", "hssection")
-    kept = cand.join(survivors, ["record_id", "hssection"], "left_semi")
+    # A survivor is the smallest record_id of its payload and record_id is unique,
+    # so its wide columns come straight from the sectioned rows; the wide
+    # deduplication does not run a second time.
+    kept = sectioned.join(survivors, ["record_id", "hssection"], "left_semi")
     renamed = kept.withColumnsRenamed(RENAMES)
     derived = renamed.withColumns(
         {
