@@ -41,7 +41,7 @@ from cargolens.plans.cleaning import valid_shipments
 from cargolens.plans.preparation import chapter_split, read_prepared
 from cargolens.plans.sqlparts import VALID_CTE
 from cargolens.session import cut_lineage, is_complete, shared_dir
-from cargolens.sources.tables import read_shipments
+from cargolens.sources.tables import read_shipments, read_table
 
 SEED = 42
 MODEL_INPUTS = ["ade_month", "hscode_04", "description", "weight"]
@@ -231,6 +231,26 @@ def errors_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_report(test, ["hscode_04"], "value", "pred")
 
 
+def section_of_chapter(hs: DataFrame) -> DataFrame:
+    """``(hscode_02, hssection)``: one upper-cased section per chapter, the
+    smallest when a chapter is listed under several, as in the model rows."""
+    return (
+        hs.where(F.col("hssection").isNotNull())
+        .groupBy(F.upper("hscode_02").alias("hscode_02"))
+        .agg(F.min(F.upper("hssection")).alias("hssection"))
+    )
+
+
+def errors_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test errors per HS section, to show in which kinds of goods the value
+    model is weakest. The section table has one row per chapter (at most a
+    hundred two-digit chapters), so it is broadcast."""
+    test = scored_rows(spark, data_dir).where("split = 'test'")
+    hs = read_table(spark, data_dir, "hs_sections", ["hscode_02", "hssection"])
+    with_section = test.join(F.broadcast(section_of_chapter(hs)), "hscode_02", "left")
+    return error_report(with_section, ["hssection"], "value", "pred")
+
+
 def residual_sample(spark: SparkSession, data_dir: str, n: int = 14_000, seed: int = SEED) -> DataFrame:
     """Seeded sample of test rows with actual, predicted and residual values."""
     test = scored_rows(spark, data_dir).where("split = 'test'")
