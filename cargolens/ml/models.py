@@ -163,6 +163,23 @@ def _gbt(cfg: ValueModelConfig, rounds: int) -> GBTRegressor:
     )
 
 
+def first_rounds(gbt_model, rounds: int, features_col: str = "gbt_features", out: str = "_gbt_out") -> list:
+    """Stages scoring the first ``rounds`` trees of a fitted boosted model: one
+    stage per tree, then their weighted sum as ``out``.
+
+    Boosting without row or feature subsampling is deterministic, so these
+    stages predict exactly what a fresh fit with ``rounds`` rounds would, and
+    early stopping needs no second fit.
+    """
+    trees, weights = gbt_model.trees[:rounds], gbt_model.treeWeights[:rounds]
+    stages = [
+        t.copy().setFeaturesCol(features_col).setPredictionCol(f"_round{j}") for j, t in enumerate(trees)
+    ]
+    total = " + ".join(f"{float(w)!r} * _round{j}" for j, w in enumerate(weights))
+    stages.append(SQLTransformer(statement=f"SELECT *, {total} AS {out} FROM __THIS__"))
+    return stages
+
+
 def _round_history(gbt_model, train: DataFrame, val: DataFrame) -> list[dict]:
     """Training loss (log-scale MAE) and validation MAPE after each round."""
     losses = gbt_model.evaluateEachIteration(train, "absolute")
@@ -256,8 +273,8 @@ def fit_value_model(train: DataFrame, validation: DataFrame, cfg: ValueModelConf
     full = _gbt(cfg, cfg.rounds).fit(tr2)
     history = _round_history(full, tr2, va)
     best, run = early_stop(history, cfg.patience)
-    gbt = full if best + 1 == cfg.rounds else _gbt(cfg, best + 1).fit(tr2)
-    model = PipelineModel([*feature_stages(enc), fm, *_fm_output_stages(enc.label_mean), gbt, _final_stage()])
+    boost = [full] if best + 1 == cfg.rounds else first_rounds(full, best + 1)
+    model = PipelineModel([*feature_stages(enc), fm, *_fm_output_stages(enc.label_mean), *boost, _final_stage()])
     for d in (tr, tr2, va):
         d.unpersist()
     return FittedValueModel(model, enc, run, best, cfg)

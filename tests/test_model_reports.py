@@ -4,7 +4,6 @@ pandas computations over the same rows."""
 import datetime as dt
 import math
 
-import pandas as pd
 import pytest
 
 from cargolens.plans import modeling, scoring
@@ -90,3 +89,29 @@ def test_feed_month_drift_brute_force(spark, small_dir):
 def test_reports_run_on_odd_tables(spark, data_root, name):
     fn = {"errors_by_section": modeling.errors_by_section, "feed_month_drift": scoring.feed_month_drift}[name]
     assert fn(spark, f"{data_root}/odd").count() >= 0
+
+
+def test_first_rounds_equal_a_shorter_fit(spark):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    from cargolens.ml.models import first_rounds
+
+    # Small made-up rows with repeated feature values and a repeated row.
+    rows = [(float(i % 7), float((i * 3) % 5), float(i % 7) * 2.0 + (i % 3)) for i in range(60)]
+    rows.append(rows[0])
+    df = spark.createDataFrame(rows, "a double, b double, y double")
+    df = VectorAssembler(inputCols=["a", "b"], outputCol="gbt_features").transform(df)
+
+    def gbt(n):
+        return GBTRegressor(featuresCol="gbt_features", labelCol="y", predictionCol="_gbt_out",
+                            lossType="absolute", maxIter=n, maxDepth=3, stepSize=0.1, seed=7,
+                            subsamplingRate=1.0, featureSubsetStrategy="all").fit(df)
+
+    cut = PipelineModel(first_rounds(gbt(6), 3)).transform(df).select("a", "b", "_gbt_out").collect()
+    direct = gbt(3).transform(df).select("a", "b", "_gbt_out").collect()
+    assert len(cut) == len(direct)
+    for c, d in zip(sorted(cut), sorted(direct)):
+        assert (c.a, c.b) == (d.a, d.b)
+        assert math.isclose(c._gbt_out, d._gbt_out, rel_tol=1e-12, abs_tol=1e-12)
