@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargolens.functions.dates import month_abbrev
@@ -22,6 +22,7 @@ from cargolens.operators.dedup import distinct_payload
 from cargolens.operators.joins import add_hs_section, adjust_inflation
 from cargolens.operators.outliers import drop_flagged, keep_within_group_quantiles, zscore_flags
 from cargolens.operators.profiling import wide_profile
+from cargolens.operators.quantiles import group_quantiles
 from cargolens.operators.splits import stratified_split
 from cargolens.plans.cleaning import drop_small_groups, valid_rows, valid_shipments
 from cargolens.plans.sqlparts import PAYLOAD, VALID_CTE, VALID_WHERE, band_case
@@ -269,6 +270,45 @@ def band_profile_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame
     return wide_profile(prepared, ["bin"], PROFILE_MEASURES)
 
 
+TREND_PROBS = (0.25, 0.5, 0.75)
+TREND_NAMES = ("q25", "median", "q75")
+
+
+def value_trend(bills: DataFrame) -> DataFrame:
+    """Per HS code and arrival year: rows (bills with a value per kg), the 25%, 50% and 75% quantiles of
+    ``usd_kg_2022`` and the median's change in percent from the code's previous
+    year with rows (null for its first year).
+
+    The quantiles come from the exact group-quantile operator, so a code holding
+    a large share of all bills is still spread over many tasks. The window runs
+    over the aggregated table, one row per code and year.
+    """
+    q = group_quantiles(bills, ["hscode_04", "ade_year"], "usd_kg_2022", TREND_PROBS, TREND_NAMES, count_name="rows")
+    prev = F.lag("median").over(Window.partitionBy("hscode_04").orderBy("ade_year"))
+    return q.select(
+        "hscode_04", "ade_year", "rows", *TREND_NAMES,
+        F.try_divide(F.lit(100.0) * (F.col("median") - prev), F.abs(prev)).alias("median_change_pct"),
+    )
+
+
+def code_value_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the value per kg of each kind of goods moved from year to year, in
+    2022 dollars, so price changes beyond inflation stand out.
+
+    Uses the prepared shipments (cleaned, trimmed, indexed to 2022 dollars); a
+    bill listed under two sections counts once. Value per kg is ``value_2022``
+    over the whole-kilogram weight; a weight truncated to 0 gives no value.
+    """
+    prepared = read_prepared(spark, data_dir)
+    bills = prepared.select("record_id", "hscode_04", "ade_year", "value_2022", "weight").distinct()
+    return value_trend(
+        bills.select(
+            "hscode_04", "ade_year",
+            F.try_divide(F.col("value_2022"), F.col("weight").cast("double")).alias("usd_kg_2022"),
+        )
+    )
+
+
 def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole preparation job: prepare, split 80/20 by chapter, write the train
     part as gzip CSV and the test part as plain CSV. Returns rows and value total
