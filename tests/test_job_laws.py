@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from cargolens.plans import feed, intake, modeling, preparation, sampling
+from cargolens.plans import feed, intake, modeling, preparation, sampling, scoring
 from cargolens.streaming import requests as streams
 from tests.oracle import duck
 
@@ -69,6 +69,15 @@ def test_stream_equals_batch(spark, small_dir):
     assert sorted(batch.collect()) == sorted(stream.collect())
 
 
+def test_stream_scoring_equals_batch(spark, small_dir):
+    stream = streams.stream_score_requests(spark, small_dir)
+    fitted = modeling.saved_model_only(spark, small_dir)
+    records = intake.validated_requests(spark, small_dir)
+    values = scoring.score_requests(fitted.model, records)
+    batch = records.join(values, ["request_id", "pos"], "left").select("request_id", "pos", "valid", "value_usd")
+    assert sorted(stream.collect()) == sorted(batch.collect())
+
+
 def test_ingest_keeps_earliest_row_per_payload(spark, small_dir):
     got = {r.record_id for r in intake.ingest_shipment_loads(spark, small_dir, batches=3).collect()}
     con = duck(small_dir)
