@@ -1,0 +1,32 @@
+"""A scan is hash-partitioned by its row key only when it has too few splits."""
+
+from pyspark.sql import functions as F
+
+from cargolens.sources.tables import read_table
+
+
+def _write(spark, folder, files):
+    df = spark.range(2000).select(F.col("id").alias("feed_id"), (F.col("id") % 7).alias("teu"))
+    df.repartition(files).write.parquet(f"{folder}/import_feed.parquet")
+
+
+def test_single_split_scan_is_spread(spark, tmp_path):
+    _write(spark, str(tmp_path), 1)
+    slots = spark.sparkContext.defaultParallelism
+    df = read_table(spark, str(tmp_path), "import_feed", ["feed_id", "teu"])
+    assert df.rdd.getNumPartitions() == slots
+    assert df.count() == 2000 and df.select("feed_id").distinct().count() == 2000
+
+
+def test_scan_with_enough_splits_is_left_alone(spark, tmp_path):
+    slots = spark.sparkContext.defaultParallelism
+    _write(spark, str(tmp_path), 2 * slots)
+    df = read_table(spark, str(tmp_path), "import_feed", ["feed_id", "teu"])
+    assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+    assert df.count() == 2000
+
+
+def test_scan_without_its_key_is_left_alone(spark, tmp_path):
+    _write(spark, str(tmp_path), 1)
+    df = read_table(spark, str(tmp_path), "import_feed", ["teu"])
+    assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
