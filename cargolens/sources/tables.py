@@ -49,8 +49,9 @@ STRING_PROVIDER_COLUMNS: tuple[str, ...] = (
 )
 
 
-# Columns that identify a row of each table (unique by the table's promise),
-# used to spread a scan that arrives in too few splits.
+# Columns that identify a row of each table: unique, or (for the CSV lines)
+# shared only by copies of the same row. Used to spread a scan that arrives in
+# too few splits; copies land in the same partition.
 ROW_KEYS: dict[str, tuple[str, ...]] = {
     "bol_shipments": ("record_id",),
     "import_feed": ("feed_id",),
