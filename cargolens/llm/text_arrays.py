@@ -56,13 +56,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = ~SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and for each text the index of its first word.
 
+    ``letters`` marks the byte values that words are made of.
+
     The last array has one more entry than there are texts, so the words of text
     ``i`` are those from ``first[i]`` to ``first[i + 1]``.
     """
-    inside = ~SPACE[data]
+    inside = letters[data]
     begins, stops = inside.copy(), inside.copy()
     if len(data):
         begins[1:] &= ~inside[:-1]
