@@ -21,7 +21,7 @@ from cargolens.llm.text_arrays import LOWER, prefix_hashes, slices, span_hashes,
 # Documents are read in steps of so many words; two steps in a row hold any passage whole.
 PASSAGE_WORDS = 32
 DIMENSIONS = 64
-LEAST_COSINE = 0.5
+LEAST_COSINE = 0.2
 BLOCK_ITEMS = 5000
 ANSWER_WORDS = 8
 

@@ -9,7 +9,7 @@ choose the document that keeps them.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -127,26 +127,32 @@ def _rewrite(least: int):
                 dropped.append(int(drop.sum()))
             counts = [pa.array(x, pa.int64()) for x in (np.diff(lines.first), dropped)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(texts, pa.string()), *counts], ["doc_id", "text", "n_lines", "n_dropped"]
+                [batch.column("doc_id"), batch.column("others"), pa.array(texts, pa.string()), *counts],
+                ["doc_id", "others", "text", "n_lines", "n_dropped"],
             )
 
     return rewrite
 
 
 def drop_repeated_lines(
-    documents: DataFrame, least_chars: int = 40, least_documents: int = 5, filter_bits: int = FILTER_BITS
+    documents: DataFrame,
+    least_chars: int = 40,
+    least_documents: int = 5,
+    filter_bits: int = FILTER_BITS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Drop lines of at least ``least_chars`` characters found in ``least_documents`` or more.
 
     Lines are compared without white space at both ends and with A-Z in lower
     case. Only the document with the largest ``doc_id`` keeps its lines of a
     repeated key. Returns, for each row of ``documents``, ``doc_id``, ``text``
-    (the remaining lines), ``n_lines`` (before) and ``n_dropped``.
+    (the remaining lines), ``n_lines`` (before), ``n_dropped`` and ``others``, a
+    struct of the columns named by ``carry``, unchanged.
 
     A null or empty text is one empty line. Each row counts as a document, also
     where rows share a ``doc_id``; rows of the same ``doc_id`` keep or lose a line
     together. A row without ``doc_id`` counts, but keeps a repeated line only if
-    no row holding it has a ``doc_id``. Other columns are ignored.
+    no row holding it has a ``doc_id``.
 
     ``filter_bits`` sets the size of the filters, two to that power of bits,
     whatever the input's size. A filter too small for the input suspects more
@@ -168,8 +174,11 @@ def drop_repeated_lines(
     repeated = repeated.where(F.col("n") >= least_documents).select("key", "keeper")
     losing = suspects.join(repeated, "key").where("keeper IS NOT NULL AND NOT (doc_id <=> keeper)")
     unwanted = losing.groupBy("doc_id").agg(F.collect_set("hash").alias("unwanted")).withColumnRenamed("doc_id", "id")
-    rows = texts.join(unwanted, F.col("doc_id").eqNullSafe(F.col("id")), "left").select("doc_id", "text", "unwanted")
-    return rows.mapInArrow(_rewrite(least_chars), "doc_id long, text string, n_lines long, n_dropped long")
+    others = F.struct(*([F.col(c) for c in carry] or [F.lit(None).cast("string").alias("none")])).alias("others")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", others)
+    rows = rows.join(unwanted, F.col("doc_id").eqNullSafe(F.col("id")), "left").drop("id")
+    counts = [F.lit(0).cast("long").alias(c) for c in ("n_lines", "n_dropped")]
+    return rows.mapInArrow(_rewrite(least_chars), rows.select("doc_id", "others", "text", *counts).schema)
 
 
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
