@@ -150,6 +150,9 @@ class RunIndex:
 
 def _repeats(length: int):
     def repeats(pieces: pa.Table) -> pa.Table:
+        # Repeated rows of the input bring the same pieces again.
+        names = np.rec.fromarrays([pieces["row"].to_numpy(), pieces["begin"].to_numpy()])
+        pieces = pieces.take(pa.array(np.unique(names, return_index=True)[1]))
         data, offsets = text_bytes(pieces["piece"].combine_chunks())
         found = RunIndex(data, offsets).matches() >= length
         edge = np.diff(np.concatenate([[0], found.astype(np.int8), [0]]))
@@ -187,11 +190,11 @@ def drop_repeated_passages(documents: DataFrame, length: int = 400) -> DataFrame
     other, so their long texts go. Rows may lack a ``doc_id``; other columns are
     ignored. ``length`` must be over 200.
     """
-    key = F.xxhash64("doc_id", "text").alias("row")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    long = texts.where(F.octet_length("text") >= length).select(key, "text")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("row", F.xxhash64("doc_id", "text"))
     schema = "row long, anchor long, around long, begin long, end long"
-    found = cut_lineage(long.mapInArrow(_occurrences(length), schema))
+    every = texts.select("row", "text").mapInArrow(_occurrences(length), schema)
+    repeated = every.groupBy("anchor").count().where("count > 1")
+    found = cut_lineage(every.join(repeated, "anchor", "left_semi"))
 
     kinds = found.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "begin", "end")).alias("one"))
     kinds = cut_lineage(kinds)
@@ -203,11 +206,14 @@ def drop_repeated_passages(documents: DataFrame, length: int = 400) -> DataFrame
     wanted = entries.groupBy("row").agg(
         F.collect_list(F.struct(F.pmod("anchor", F.lit(shares)).alias("share"), "begin", "end")).alias("wanted")
     )
-    pieces = long.dropDuplicates(["row"]).join(wanted, "row").mapInArrow(_cut, "share long, row long, begin long, piece binary")
+    # Both joins below read the same shuffled texts.
+    texts = texts.repartition("row")
+    pieces = texts.join(wanted, "row").select("doc_id", "row", "text", "wanted")
+    pieces = pieces.mapInArrow(_cut, "share long, row long, begin long, piece binary")
     indexed = pieces.groupBy("share").applyInArrow(_repeats(length), "row long, begin long, end long")
 
     spans = copied.union(indexed).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
-    rows = texts.withColumn("row", key).join(spans, "row", "left").select("doc_id", "text", "spans")
+    rows = texts.join(spans, "row", "left").select("doc_id", "row", "text", "spans")
     return rows.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
