@@ -20,8 +20,10 @@ from cargolens.llm.text_arrays import LOWER, prefix_hashes, slices, span_hashes,
 
 # Documents are read in steps of so many words; two steps in a row hold any passage whole.
 PASSAGE_WORDS = 32
-DIMENSIONS = 64
-LEAST_COSINE = 0.2
+DIMENSIONS = 256
+LEAST_COSINE = 0.4
+# Words in more than this share of all passages, and in more than two, say nothing about a passage.
+COMMON_SHARE = 0.05
 BLOCK_ITEMS = 5000
 ANSWER_WORDS = 8
 
@@ -68,19 +70,23 @@ class LatentSpace:
 
     def place(self, hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
         """One vector for each run of words; runs start at ``begins`` and none is empty."""
-        known = np.zeros((len(hashes), self.vectors.shape[1]), np.float32)
+        places = np.zeros((len(begins), self.vectors.shape[1]), np.float32)
         if len(self.words) and len(hashes):
             at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-            hit = self.words[at] == hashes
-            known[hit] = self.vectors[at[hit]]
-        return np.add.reduceat(known, begins) if len(begins) else known[:0]
+            hit = np.flatnonzero(self.words[at] == hashes)
+            run, first = np.unique(np.searchsorted(begins, hit, "right") - 1, return_index=True)
+            if len(hit):
+                places[run] = np.add.reduceat(self.vectors[at[hit]], first)
+        return places
 
     def rows(self, lists: pa.Array) -> np.ndarray:
         """Passages as rows of term weights, one column for each word of the space."""
         sizes = np.diff(np.asarray(lists.offsets))
-        at = np.searchsorted(self.words, np.asarray(lists.flatten()).view(np.uint64))
+        words = np.asarray(lists.flatten()).view(np.uint64)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        hit = self.words[at] == words
         matrix = np.zeros((len(lists), len(self.words)), np.float32)
-        np.add.at(matrix, (np.repeat(np.arange(len(lists)), sizes), at), self.vectors[at, 0])
+        np.add.at(matrix, (np.repeat(np.arange(len(lists)), sizes)[hit], at[hit]), self.vectors[at[hit], 0])
         return matrix
 
 
@@ -112,10 +118,12 @@ def fit_space(passages: DataFrame) -> LatentSpace:
     singular vectors. Partitions add up its products, and only matrices with one
     side of ``DIMENSIONS`` reach the driver.
     """
-    counts = passages.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count().toArrow()
+    total = passages.count()
+    counts = passages.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    counts = counts.where(F.col("count") <= 2 + COMMON_SHARE * total).toArrow()
     words = counts["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    weights = np.log((1 + passages.count()) / counts["count"].to_numpy()[order])
+    weights = np.log((1 + total) / counts["count"].to_numpy()[order])
     space = LatentSpace(words[order], weights.astype(np.float32))
     size = min(DIMENSIONS, len(words))
     if size == 0:
@@ -144,16 +152,19 @@ def _find(shared, least_common: float):
             follows = np.append(text[1:] == text[:-1], False)[: len(text)]
             places[follows] += places[1:][follows[:-1]]
             found = {}
-            for i in range(0, len(places), 4096):
-                near = places[i : i + 4096] @ vectors.T
-                size = np.linalg.norm(places[i : i + 4096], axis=1)[:, None]
-                close = (near >= LEAST_COSINE * size * lengths) & (near >= 0.5 * lengths**2) & (lengths > 0)
-                for step, passage in zip(*np.nonzero(close)):
-                    doc, item = text[i + step], owner[passage]
+            sizes = np.linalg.norm(places, axis=1)
+            filled = np.flatnonzero(sizes > 0)
+            for i in range(0, len(filled), 4096):
+                some = filled[i : i + 4096]
+                near = places[some] @ vectors.T
+                close = (near >= LEAST_COSINE * sizes[some, None] * lengths) & (near >= 0.5 * lengths**2) & (lengths > 0)
+                for at, passage in zip(*np.nonzero(close)):
+                    step, item = some[at], owner[passage]
+                    doc = text[step]
                     if found.get((doc, item), (0,))[0] == 1:
                         continue
                     own, reach = items[item], len(items[item])
-                    around = words[max(first[doc], begins[i + step] - reach) : min(first[doc + 1], begins[i + step] + 2 * PASSAGE_WORDS + reach)]
+                    around = words[max(first[doc], begins[step] - reach) : min(first[doc + 1], begins[step] + 2 * PASSAGE_WORDS + reach)]
                     share = common_words(own, around) / reach
                     answer = common_words(answers[item], around) / len(answers[item])
                     if min(share, answer) >= least_common:
