@@ -86,7 +86,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def _power(name: str, base: np.uint64, n: int) -> np.ndarray:
-    if len(_powers.get(name, ())) < n:
+    if name not in _powers or len(_powers[name]) < n:
         values = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
         values[0] = 1
         _powers[name] = np.multiply.accumulate(values)
