@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         links = cut_lineage(_to_smallest(_to_smallest(links, larger=True), larger=False))
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        if state == before or state[0] == 0:
             break
         before = state
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

@@ -163,7 +163,8 @@ def _links(texts: DataFrame, families: DataFrame, size: int, percent: int) -> Da
     links = cut_lineage(compared(near.union(first)))
 
     large = members.where("blocks > 2")
-    labels = connected_components(links).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "label")
+    inside = links.join(large.select(F.col("doc_id").alias("a")), "a", "left_semi")
+    labels = connected_components(inside).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "label")
     large = cut_lineage(large.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
     main = large.where("block = 0").groupBy("component", "label").count()
     main = main.groupBy("component").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
