@@ -306,8 +306,10 @@ def fit_linear_preset(train: DataFrame, huber: bool, stages: list, features_col:
         labelCol="label",
         predictionCol="log_pred",
         loss="huber" if huber else "squaredError",
-        regParam=1e-3,
+        regParam=1e-2,
         elasticNetParam=0.0,
+        # Rare terms must not get weights as large as their inverse spread.
+        standardization=False,
         maxIter=100,
     )
     prep = PipelineModel(stages)

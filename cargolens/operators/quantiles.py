@@ -164,6 +164,9 @@ def group_quantiles(
         .agg(F.count(F.lit(1)).alias("_c"))
     )
     sizes = base.groupBy(*gkeys).agg(F.sum("_c").alias("_n"))
+    if not keys:
+        # One row; without the hint a large table would be joined as a Cartesian product.
+        sizes = F.broadcast(sizes)
     routed = cut_lineage(join_on_keys(base, sizes, gkeys))
     result = _small_groups(routed.where(F.col("_n") <= small_rows), gkeys, probs, names)
     big = routed.where(F.col("_n") > small_rows)

@@ -336,11 +336,12 @@ def linear_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
         SQLTransformer(statement=(
             "SELECT *, array(ade_month) AS _m, array(hscode_04) AS _c, "
             f"{_desc_terms_sql('hscode_04_desc_short', False, 16)} AS _t, "
-            f"(CAST(weight AS DOUBLE) - {m['_mean']!r}) / {sd!r} AS _z FROM __THIS__")),
+            f"(CAST(weight AS DOUBLE) - {m['_mean']!r}) / {sd!r} AS _z, "
+            "ln(1 + CAST(weight AS DOUBLE)) AS _lw FROM __THIS__")),
         CountVectorizerModel.from_vocabulary(months, "_m", "_mv", binary=True),
         CountVectorizerModel.from_vocabulary(codes, "_c", "_cv", binary=True),
         CountVectorizerModel.from_vocabulary(toks or [UNKNOWN_SLOT], "_t", "_tv", binary=True),
-        VectorAssembler(inputCols=["_mv", "_cv", "_tv", "_z"], outputCol="lin_features", handleInvalid="keep"),
+        VectorAssembler(inputCols=["_mv", "_cv", "_tv", "_z", "_lw"], outputCol="lin_features", handleInvalid="keep"),
     ]
     model = fit_linear_preset(train, False, stages, "lin_features")
     model.write().overwrite().save(f"{shared_dir(spark)}/linear-model-{tracking.new_run_id()[:8]}")
