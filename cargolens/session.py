@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_DROP_SHUFFLES_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -59,10 +60,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     pass, and for intermediate tables that several branches of a plan read.
     The checkpoint is reliable, so a lost executor does not lose it, and it
     keeps the plan's output partitioning: a later grouping on the same keys
-    needs no new shuffle.
+    needs no new shuffle. Nothing reads the shuffle files of ``df`` after that, so
+    they are removed at once; jobs of many passes would otherwise fill the disks.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(_DROP_SHUFFLES_KEY, None)
+    spark.conf.set(_DROP_SHUFFLES_KEY, "true")
+    try:
+        # The setting counts for DataFrames made while it holds.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        if before is None:
+            spark.conf.unset(_DROP_SHUFFLES_KEY)
+        else:
+            spark.conf.set(_DROP_SHUFFLES_KEY, before)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
