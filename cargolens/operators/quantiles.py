@@ -7,8 +7,6 @@ Spark's built-in ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, so a hot group (one HS code can hold a tenth of all rows)
 would have to fit in one task's memory. Instead this operator
 
-0. sorts groups of bounded size (``small_rows``) whole in one task; only
-   bigger groups take the path below,
 1. pre-aggregates to distinct ``(keys, value, count)`` rows (map-side combine),
 2. cuts each group into value slices at approximate quantiles of its distinct
    values, so every slice is a bounded share of the group,
@@ -17,15 +15,15 @@ would have to fit in one task's memory. Instead this operator
 4. keeps only the rows whose rank range holds a wanted rank.
 
 Every step is a distributed aggregate, window or join; nothing is collected.
-The pre-aggregated table of step 1 feeds several branches, so it is written
-once to the shared checkpoint folder rather than recomputed from the input by
-each branch; the big-group branch is planned only when some group is too big
-to sort in one task.
+Groups of all sizes take the same steps. The sliced table of step 2 feeds two
+branches, so it is written once to the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,8 +34,6 @@ from cargolens.session import cut_lineage
 
 DEFAULT_SLICES = 256
 SLICE_ACCURACY = 1000
-# Groups with at most this many values are sorted whole inside one task.
-SMALL_GROUP_ROWS = 100_000
 
 
 def _names(probs: Sequence[float], names: Sequence[str] | None) -> list[str]:
@@ -53,89 +49,6 @@ def _interpolate(pos, lo, hi):
     return lo + (hi - lo) * frac
 
 
-def _small_groups(base: DataFrame, gkeys: list[str], probs: Sequence[float], names: list[str]) -> DataFrame:
-    """Exact quantiles of groups small enough to sort in one task.
-
-    ``base`` holds distinct ``(keys, _v, _c)``; the sorted pairs are expanded by
-    their counts into the group's sorted values (at most ``small_rows`` long).
-    """
-    grouped = base.groupBy(*gkeys).agg(
-        F.first("_n").alias("_n"),
-        F.sort_array(F.collect_list(F.struct("_v", "_c"))).alias("_pairs"),
-    )
-    values = F.flatten(F.transform("_pairs", lambda p: F.array_repeat(p["_v"], p["_c"].cast("int"))))
-    grouped = grouped.select(*gkeys, "_n", values.alias("_arr"))
-    out = []
-    for p, name in zip(probs, names):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        lo = F.element_at("_arr", (F.floor(pos) + 1).cast("int"))
-        hi = F.element_at("_arr", (F.ceil(pos) + 1).cast("int"))
-        out.append(_interpolate(pos, lo, hi).alias(name))
-    return grouped.select(*gkeys, "_n", *out)
-
-
-def _large_groups(
-    base: DataFrame, gkeys: list[str], probs: Sequence[float], names: list[str], slices: int
-) -> DataFrame:
-    """Exact quantiles of big groups without gathering a group into one task.
-
-    ``base`` holds distinct ``(keys, _v, _c)`` with the group size ``_n``.
-    """
-    cuts = [i / slices for i in range(1, slices)]
-    pos = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
-    ranks = []
-    for p0 in pos:
-        ranks += [F.floor(p0).cast("bigint") + 1, F.ceil(p0).cast("bigint") + 1]
-    stats = (
-        base.groupBy(*gkeys)
-        .agg(F.percentile_approx("_v", cuts, SLICE_ACCURACY).alias("_cuts"))
-    )
-    sliced = join_on_keys(base, stats, gkeys).withColumn(
-        "_s", F.size(F.filter("_cuts", lambda s: s < F.col("_v")))
-    ).withColumn("_ranks", F.array(*ranks)).drop("_cuts")
-    before = Window.partitionBy(*gkeys).orderBy("_s").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = (
-        sliced.groupBy(*gkeys, "_s")
-        .agg(F.sum("_c").alias("_sc"))
-        .withColumn("_off", F.coalesce(F.sum("_sc").over(before), F.lit(0)))
-        .drop("_sc")
-    )
-    running = Window.partitionBy(*gkeys, "_s").orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = (
-        join_on_keys(sliced, offsets, [*gkeys, "_s"])
-        .withColumn("_end", F.col("_off") + F.sum("_c").over(running))
-        .withColumn("_start", F.col("_end") - F.col("_c") + 1)
-    )
-
-    def holds(r):
-        return (r >= F.col("_start")) & (r <= F.col("_end"))
-
-    hits = ranked.where(F.exists("_ranks", holds)).select(
-        *gkeys,
-        "_n",
-        "_v",
-        F.explode(
-            F.filter(
-                F.sequence(F.lit(0), F.size("_ranks") - 1),
-                lambda i: holds(F.element_at("_ranks", i + 1)),
-            )
-        ).alias("_i"),
-    )
-    picked = hits.groupBy(*gkeys).agg(
-        F.first("_n").alias("_n"),
-        *[F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(f"_r{i}") for i in range(2 * len(probs))],
-    )
-    out = [
-        _interpolate(p0, F.col(f"_r{2 * j}"), F.col(f"_r{2 * j + 1}")).alias(name)
-        for j, (p0, name) in enumerate(zip(pos, names))
-    ]
-    return picked.select(*gkeys, "_n", *out)
-
-
 def group_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -144,15 +57,14 @@ def group_quantiles(
     names: Sequence[str] | None = None,
     *,
     slices: int = DEFAULT_SLICES,
-    small_rows: int = SMALL_GROUP_ROWS,
     count_name: str = "_n",
 ) -> DataFrame:
     """Exact linear-interpolated quantiles of ``value`` per group of ``keys``.
 
     Null and NaN values are left out; a null key is its own group. Returns one
     row per group with at least one value: the keys, ``count_name`` (number of
-    values) and one column per probability. Groups of at most ``small_rows``
-    values are sorted in one task; larger groups are cut into value slices.
+    values) and one column per probability. ``slices`` is the number of value
+    slices a group is ranked in.
     """
     names = _names(probs, names)
     df, gkeys = with_group_keys(df, keys)
@@ -163,15 +75,36 @@ def group_quantiles(
         .groupBy(*gkeys, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    sizes = base.groupBy(*gkeys).agg(F.sum("_c").alias("_n"))
+    cuts = [i / slices for i in range(1, slices)]
+    stats = base.groupBy(*gkeys).agg(
+        F.sum("_c").alias("_n"), F.percentile_approx("_v", cuts, SLICE_ACCURACY).alias("_cuts")
+    )
     if not keys:
         # One row; without the hint a large table would be joined as a Cartesian product.
-        sizes = F.broadcast(sizes)
-    routed = cut_lineage(join_on_keys(base, sizes, gkeys))
-    result = _small_groups(routed.where(F.col("_n") <= small_rows), gkeys, probs, names)
-    big = routed.where(F.col("_n") > small_rows)
-    if not big.isEmpty():
-        result = result.unionByName(_large_groups(big, gkeys, probs, names, slices))
+        stats = F.broadcast(stats)
+    slice_no = F.size(F.filter("_cuts", lambda cut: cut < F.col("_v")))
+    sliced = cut_lineage(join_on_keys(base, stats, gkeys).select(*gkeys, "_v", "_c", "_n", slice_no.alias("_s")))
+
+    before = Window.partitionBy(*gkeys).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        sliced.groupBy(*gkeys, "_s")
+        .agg(F.sum("_c").alias("_sc"))
+        .withColumn("_off", F.coalesce(F.sum("_sc").over(before), F.lit(0)))
+        .drop("_sc")
+    )
+    running = Window.partitionBy(*gkeys, "_s").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = join_on_keys(sliced, offsets, [*gkeys, "_s"]).withColumn("_end", F.col("_off") + F.sum("_c").over(running))
+
+    positions = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+    ranks = [edge(pos).cast("bigint") + 1 for pos in positions for edge in (F.floor, F.ceil)]
+    held = [(rank <= F.col("_end")) & (rank > F.col("_end") - F.col("_c")) for rank in ranks]
+    picked = ranked.where(reduce(or_, held)).groupBy(*gkeys).agg(
+        F.first("_n").alias("_n"), *[F.max(F.when(here, F.col("_v"))).alias(f"_r{i}") for i, here in enumerate(held)]
+    )
+    result = picked.select(*gkeys, "_n", *[
+        _interpolate(pos, F.col(f"_r{2 * j}"), F.col(f"_r{2 * j + 1}")).alias(name)
+        for j, (pos, name) in enumerate(zip(positions, names))
+    ])
     result = result.withColumnRenamed("_n", count_name)
     if not keys:
         result = result.drop(CONST_KEY)

@@ -41,7 +41,7 @@ from cargolens.plans.cleaning import valid_shipments
 from cargolens.plans.preparation import chapter_split, read_prepared
 from cargolens.plans.sqlparts import VALID_CTE
 from cargolens.session import cut_lineage, is_complete, shared_dir
-from cargolens.sources.tables import read_shipments, read_table
+from cargolens.sources.tables import read_shipments, read_table, table_path
 
 SEED = 42
 MODEL_INPUTS = ["ade_month", "hscode_04", "description", "weight"]
@@ -72,11 +72,23 @@ def build_model_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
     return train.unionByName(split.where(F.col("split") == "test"))
 
 
+def input_state(spark: SparkSession, data_dir: str) -> list[int]:
+    """A number for each table that the model rows come from; it changes with the table's files."""
+
+    def state(name: str) -> int:
+        files = spark.read.parquet(table_path(data_dir, name)).select("_metadata.file_path", "_metadata.file_modification_time")
+        total = F.sum(F.xxhash64("file_path", "file_modification_time").cast("decimal(38,0)"))
+        return int(files.distinct().agg(total).first()[0] or 0)
+
+    return [state(name) for name in ("bol_shipments", "hs_sections", "price_index")]
+
+
 def model_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """The model rows of ``data_dir``, written once to the shared folder and read
-    back by every later job (the written table also cuts the long lineage of the
-    preparation)."""
-    key = hashlib.sha1(json.dumps([os.path.abspath(data_dir), __version__, seed]).encode()).hexdigest()[:16]
+    """The model rows of ``data_dir``, written once to the shared folder for each
+    state of the input files and read back by every later job (the written table
+    also cuts the long lineage of the preparation)."""
+    state = [os.path.abspath(data_dir), input_state(spark, data_dir), __version__, seed]
+    key = hashlib.sha1(json.dumps(state).encode()).hexdigest()[:16]
     path = f"{shared_dir(spark)}/model-rows-{key}"
     if not is_complete(spark, path):
         build_model_rows(spark, data_dir, seed).write.mode("overwrite").parquet(path)
@@ -127,20 +139,18 @@ def train_and_save(spark: SparkSession, data_dir: str, cfg: ValueModelConfig = V
 
 def saved_value_model(spark: SparkSession, data_dir: str, cfg: ValueModelConfig = ValueModelConfig()) -> tuple[FittedValueModel, DataFrame]:
     """The saved value model for ``data_dir`` (trained first if missing) and the model rows."""
-    path = model_path(spark, data_dir, cfg)
-    try:
-        fitted = load_fitted(spark, path, cfg)
-    except Exception:
-        return train_and_save(spark, data_dir, cfg)
-    return fitted, model_rows(spark, data_dir)
+    return saved_model_only(spark, data_dir, cfg), model_rows(spark, data_dir)
 
 
 def saved_model_only(spark: SparkSession, data_dir: str, cfg: ValueModelConfig = ValueModelConfig()) -> FittedValueModel:
-    """The saved value model alone, for jobs that only score new records."""
-    try:
-        return load_fitted(spark, model_path(spark, data_dir, cfg), cfg)
-    except Exception:
-        return train_and_save(spark, data_dir, cfg)[0]
+    """The saved value model alone, for jobs that only score new records.
+
+    It is trained only if none was saved; a failure to read a saved one is raised.
+    """
+    path = model_path(spark, data_dir, cfg)
+    if is_complete(spark, f"{path}/meta"):
+        return load_fitted(spark, path, cfg)
+    return train_and_save(spark, data_dir, cfg)[0]
 
 
 def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,23 +169,25 @@ def log_run(spark: SparkSession, fitted_spec: dict, history: list[dict], metrics
 
 # --- training jobs ------------------------------------------------------------
 
-def train_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the value model, keep its best round, save it, log the run and report
-    per-split errors in USD."""
+def _logged_training(spark: SparkSession, data_dir: str) -> tuple[FittedValueModel, DataFrame]:
+    """Fit and save the value model and log the run; returns it with its errors per split."""
     cfg = ValueModelConfig()
     fitted, rows = train_and_save(spark, data_dir, cfg)
-    scored = fitted.model.transform(rows)
-    metrics = cut_lineage(split_metrics(scored, "value", "pred"))
+    metrics = cut_lineage(split_metrics(fitted.model.transform(rows), "value", "pred"))
     log_run(spark, fitted.spec(), fitted.history, metrics, {"model": "value", "best_round": fitted.best_round})
+    return fitted, metrics
+
+
+def train_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the value model, keep its best round, save it, log the run and report
+    per-split errors in USD."""
+    _, metrics = _logged_training(spark, data_dir)
     return metrics.select("split", "rows", "mae", "mape", "total_diff_pct")
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Round history of the value model fit: loss, validation MAPE and the best round."""
-    fitted, _ = saved_value_model(spark, data_dir)
-    root = runs_root(spark)
-    run_id = tracking.new_run_id()
-    tracking.log_history(spark, root, run_id, fitted.history)
+    """Fit the value model and return its rounds: loss, validation MAPE and which was best."""
+    fitted, _ = _logged_training(spark, data_dir)
     rows = [(h["round"], h["loss"], h["val_mape"], h["round"] == fitted.best_round) for h in fitted.history]
     return spark.createDataFrame(rows, "round int, loss double, val_mape double, best boolean")
 

@@ -29,15 +29,15 @@ def test_quantiles_interpolate(spark):
     assert row["a"] == pytest.approx(1.03) and row["b"] == 2.5 and row["c"] == pytest.approx(9.79)
 
 
-@pytest.mark.parametrize("small_rows", [100_000, 10])
-def test_quantiles_match_numpy_with_hot_group(spark, small_rows):
+@pytest.mark.parametrize("slices", [256, 3])
+def test_quantiles_match_numpy_with_hot_group(spark, slices):
     rng = np.random.default_rng(7)
     keys = rng.choice(["hot", "a", "b"], 3000, p=[0.8, 0.1, 0.1]).tolist() + [None] * 30
     vals = np.round(rng.lognormal(3, 2, len(keys)), 1).tolist()
     vals[5] = float("nan")
     df = spark.createDataFrame(list(zip(keys, vals)), "k string, v double")
     probs = [0.005, 0.25, 0.5, 0.995]
-    got = {r["k"]: r for r in group_quantiles(df, ["k"], "v", probs, small_rows=small_rows).collect()}
+    got = {r["k"]: r for r in group_quantiles(df, ["k"], "v", probs, slices=slices).collect()}
     for k in ["hot", "a", "b", None]:
         xs = [v for kk, v in zip(keys, vals) if kk == k and not math.isnan(v)]
         want = np.quantile(xs, probs)
@@ -46,6 +46,17 @@ def test_quantiles_match_numpy_with_hot_group(spark, small_rows):
             assert got[k][f"q{p}"] == pytest.approx(w, rel=1e-12)
 
 
+def test_quantiles_without_keys_plan_no_cartesian_product(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
+    try:
+        found = group_quantiles(spark.range(1001).select(F.col("id").cast("double").alias("v")), [], "v", [0.5], ["m"])
+        assert "CartesianProduct" not in found._jdf.queryExecution().toString()
+        assert found.first()["m"] == 500
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_approx_quantiles_within_rank_error(spark):
     df = spark.range(10_000).select(F.col("id").cast("double").alias("v"))
     row = group_quantiles_approx(df, [], "v", [0.5], ["m"]).first()
