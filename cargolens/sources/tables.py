@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # The twelve columns a data provider delivers for each bill of lading.
 PROVIDER_COLUMNS: tuple[str, ...] = (
@@ -49,38 +48,10 @@ STRING_PROVIDER_COLUMNS: tuple[str, ...] = (
 )
 
 
-# Columns that identify a row of each table: unique, or (for the CSV lines)
-# shared only by copies of the same row. Used to spread a scan that arrives in
-# too few splits; copies land in the same partition.
-ROW_KEYS: dict[str, tuple[str, ...]] = {
-    "bol_shipments": ("record_id",),
-    "import_feed": ("feed_id",),
-    "value_requests": ("request_id",),
-    "export_csv_lines": ("file_path", "line_no"),
-}
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_scan(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition a scan by its row key when it has fewer splits than the
-    session has task slots.
-
-    A table written as a few large row groups is read by a few tasks, and every
-    per-row step after the scan (regular expressions, tokenizing, parsing) then
-    runs on those few cores. Partitioning by a unique key spreads the rows
-    evenly and deterministically, so a re-run task after a lost executor gets
-    the same rows. A scan that already has enough splits, as any large table
-    does, is returned unchanged and costs no shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots, *[F.col(k) for k in keys])
-
-
 def read_table(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -91,9 +62,6 @@ def read_table(
         if missing:
             raise ValueError(f"{name} lacks columns {missing}")
         df = df.select(*columns)
-    keys = ROW_KEYS.get(name, ())
-    if keys and all(k in df.columns for k in keys):
-        df = spread_scan(df, keys)
     return df
 
 
