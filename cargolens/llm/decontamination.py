@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolens.llm.text_arrays import LOWER, prefix_hashes, slices, span_hashes, text_bytes, word_spans
+from cargolens.session import cut_lineage
 
 # Documents are read in steps of so many words; two steps in a row hold any passage whole.
 PASSAGE_WORDS = 32
@@ -25,6 +26,9 @@ LEAST_COSINE = 0.4
 # Words in more than this share of all passages, and in more than two, say nothing about a passage.
 COMMON_SHARE = 0.05
 BLOCK_ITEMS = 5000
+# The passages of one block of items are bounded, and so are the tasks that share them.
+PASSAGE_PARTS = 8
+STRETCH = 1 << 18
 ANSWER_WORDS = 8
 
 
@@ -90,8 +94,12 @@ class LatentSpace:
         return matrix
 
 
-def _each_part(passages: DataFrame, of) -> np.ndarray:
-    """Sum of a matrix that each partition computes from its passages."""
+def _summed(passages: DataFrame, of) -> np.ndarray:
+    """Sum of a matrix that each partition computes from its passages.
+
+    Spark adds up equal stretches of the matrices, so one sum reaches the driver
+    and not one matrix for each partition.
+    """
 
     def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -100,10 +108,17 @@ def _each_part(passages: DataFrame, of) -> np.ndarray:
                 found = of(pa.ListArray.from_arrays(*_list_parts(batch.column("words").slice(i, 256))))
                 total = found if total is None else total + found
         if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float64).tobytes()])], ["part"])
+            flat = total.astype(np.float64).ravel()
+            for i in range(0, len(flat), STRETCH):
+                yield pa.RecordBatch.from_pydict({"at": [i], "part": [flat[i : i + STRETCH].tobytes()]})
+
+    def add(stretches: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part, np.float64) for part in stretches["part"].to_pylist())
+        return pa.table({"at": stretches["at"][:1], "part": [total.tobytes()]})
 
-    found = passages.mapInArrow(parts, "part binary").toLocalIterator()
-    return sum(np.frombuffer(row["part"], np.float64) for row in found)
+    schema = "at long, part binary"
+    found = passages.mapInArrow(parts, schema).groupBy("at").applyInArrow(add, schema).toArrow().sort_by("at")
+    return np.frombuffer(b"".join(found["part"].to_pylist()), np.float64)
 
 
 def _list_parts(lists: pa.Array) -> tuple[pa.Array, pa.Array]:
@@ -130,9 +145,9 @@ def fit_space(passages: DataFrame) -> LatentSpace:
         return space
     spread = np.random.default_rng(17).normal(size=(len(words), size)).astype(np.float32)
     for _ in range(2):
-        spread = _each_part(passages, lambda rows: (m := space.rows(rows)).T @ (m @ spread)).reshape(len(words), size)
+        spread = _summed(passages, lambda rows: (m := space.rows(rows)).T @ (m @ spread)).reshape(len(words), size)
         spread = np.linalg.qr(spread)[0].astype(np.float32)
-    inner = _each_part(passages, lambda rows: (p := space.rows(rows) @ spread).T @ p).reshape(size, size)
+    inner = _summed(passages, lambda rows: (p := space.rows(rows) @ spread).T @ p).reshape(size, size)
     values, turn = np.linalg.eigh(inner)
     directions = spread @ turn[:, values > 1e-6 * values.max()]
     space.vectors = (directions * weights[:, None]).astype(np.float32)
@@ -199,7 +214,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_common: float =
     blocks, results = -(-items.count() // BLOCK_ITEMS), []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
-        passages = part.select("item", "text").mapInArrow(_passages, "item long, words array<long>")
+        part = cut_lineage(part.coalesce(PASSAGE_PARTS))
+        passages = cut_lineage(part.select("item", "text").mapInArrow(_passages, "item long, words array<long>"))
         space = fit_space(passages)
         rows, own = passages.toArrow(), part.toArrow().combine_chunks()
         lists = [np.array(x, np.int64).view(np.uint64) for x in rows["words"].to_pylist()]
