@@ -274,10 +274,13 @@ def residual_sample(spark: SparkSession, data_dir: str, n: int = 14_000, seed: i
 
 
 def spot_check_predictions(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = SEED) -> DataFrame:
-    """A seeded sample of test rows scored, with per-row absolute and % errors."""
+    """A seeded sample of test rows scored, with per-row absolute and % errors; the
+    sample's MAPE and total difference are added to the table of spot checks."""
     test = scored_rows(spark, data_dir).where("split = 'test'")
     s = row_errors(uniform_sample(test, n, "record_id", seed), "value", "pred")
-    return s.select("record_id", "value", "pred", "abs_error", "pct_error")
+    sample = cut_lineage(s.select("record_id", "value", "pred", "abs_error", "pct_error"))
+    spot_check_summary(sample).write.mode("append").parquet(f"{shared_dir(spark)}/spot-checks")
+    return sample
 
 
 def spot_check_summary(sample: DataFrame) -> DataFrame:

@@ -309,6 +309,35 @@ def code_value_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SECTION_VALUE_SHARE_SQL = TRIM_CTES + """,
+once AS (SELECT record_id, min(hssection) AS hssection FROM band_value GROUP BY record_id),
+base AS (SELECT index FROM price_index WHERE year = 2022),
+priced AS (SELECT CAST(date_trunc('month', b.date_estimated_arrival) AS DATE) AS month, hssection,
+                  CAST(trunc(b.harmonized_value * (base.index / p.index)) AS BIGINT) AS value_2022
+           FROM once JOIN bol_shipments b USING (record_id)
+           JOIN price_index p ON p.year = year(b.date_estimated_arrival), base),
+sums AS (SELECT month, hssection, CAST(sum(value_2022) AS BIGINT) AS value_2022 FROM priced GROUP BY ALL)
+SELECT *, 100.0::DOUBLE * value_2022 / nullif(sum(value_2022) OVER (PARTITION BY month), 0) AS share_pct FROM sums
+"""
+
+
+def section_value_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each HS section's share of a month's import value in 2022 dollars, to follow the mix of goods.
+
+    Counts the bills that survive trimming, once each, under the first of their
+    sections. The window runs over the sums, one row for each month and section.
+    """
+    once = trim_outliers(spark, data_dir).groupBy("record_id").agg(F.min("hssection").alias("hssection"))
+    bills = read_shipments(spark, data_dir, ["record_id", "date_estimated_arrival", "harmonized_value"]).join(once, "record_id")
+    price = read_table(spark, data_dir, "price_index", ["year", "index"])
+    dated = bills.withColumn("_arrived", F.year("date_estimated_arrival"))
+    priced = adjust_inflation(dated, price, "harmonized_value", "_arrived", "value_2022").where("value_2022 IS NOT NULL")
+    month = F.trunc(F.col("date_estimated_arrival").cast("date"), "month").alias("month")
+    sums = priced.groupBy(month, "hssection").agg(F.sum("value_2022").alias("value_2022"))
+    total = F.sum("value_2022").over(Window.partitionBy("month"))
+    return sums.withColumn("share_pct", F.try_divide(F.lit(100.0) * F.col("value_2022"), total))
+
+
 def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole preparation job: prepare, split 80/20 by chapter, write the train
     part as gzip CSV and the test part as plain CSV. Returns rows and value total
@@ -325,11 +354,13 @@ def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid shipments split 80/20 by chapter with exact quotas; train written as
-    gzip CSV, test as plain CSV. Returns one row per kept bill with its split."""
+    gzip CSV, test as plain CSV, and beside them rows and value total per split.
+    Returns one row per kept bill with its split."""
     valid = valid_shipments(read_shipments(spark, data_dir))
     split = cut_lineage(chapter_split(valid))
     out = fresh_path(spark, "valid-split")
     conformed = split.withColumnsRenamed(RENAMES)
     write_csv(conformed.where(F.col("split") == "train").drop("split"), f"{out}/train", "gzip")
     write_csv(conformed.where(F.col("split") == "test").drop("split"), f"{out}/test", None)
+    split_report(split, "harmonized_value", out).write.parquet(f"{out}/report")
     return split.select("record_id", "hscode_02", "split")
