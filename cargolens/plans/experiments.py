@@ -45,7 +45,7 @@ def fit_from_spec(train: DataFrame, inputs: Sequence[str]) -> PipelineModel:
         HashingTF(numFeatures=HASHED_WORDS, binary=True, inputCol="_words", outputCol="_hashed"),
         VectorAssembler(inputCols=["_hashed", "_size"], outputCol="_features"),
         LinearRegression(
-            featuresCol="_features", labelCol="label", predictionCol="log_pred", solver="l-bfgs", maxIter=40,
+            featuresCol="_features", labelCol="label", predictionCol="log_pred", solver="l-bfgs", maxIter=15,
             regParam=0.01, standardization=False,
         ),
         SQLTransformer(statement="SELECT *, exp(log_pred) AS pred FROM __THIS__"),
