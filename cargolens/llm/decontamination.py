@@ -22,9 +22,8 @@ from cargolens.session import cut_lineage
 # Documents are read in steps of so many words; two steps in a row hold any passage whole.
 PASSAGE_WORDS = 32
 DIMENSIONS = 256
-LEAST_COSINE = 0.4
-# Words in more than this share of all passages, and in more than two, say nothing about a passage.
-COMMON_SHARE = 0.05
+# A stretch of a document is checked word by word if it covers this share of a passage's weight.
+LEAST_COVERED = 0.4
 BLOCK_ITEMS = 5000
 # The passages of one block of items are bounded, and so are the tasks that share them.
 PASSAGE_PARTS = 8
@@ -53,6 +52,19 @@ def common_words(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+def closest_share(item: np.ndarray, around: np.ndarray, least: float) -> float:
+    """Largest share of ``item`` found in order in a stretch of twice its length, 0 if below ``least``.
+
+    In a longer stretch, the few common words of a short item are in order by chance.
+    """
+    size = len(item)
+    if common_words(item, around) < least * size:
+        return 0.0
+    begins = range(0, max(len(around) - size, 1), -(-size // 2))
+    share = max(common_words(item, around[i : i + 2 * size]) for i in begins) / size
+    return share if share >= least else 0.0
+
+
 def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words, first = word_hashes(batch.column("text"))
@@ -131,14 +143,15 @@ def fit_space(passages: DataFrame) -> LatentSpace:
 
     A random projection of the rows spans nearly the same space as the leading
     singular vectors. Partitions add up its products, and only matrices with one
-    side of ``DIMENSIONS`` reach the driver.
+    side of ``DIMENSIONS`` reach the driver. Repeated passages count once, and a word
+    found in all of them still has some weight, so that each passage has a place.
     """
+    passages = cut_lineage(passages.select("words").distinct())
     total = passages.count()
-    counts = passages.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    counts = counts.where(F.col("count") <= 2 + COMMON_SHARE * total).toArrow()
+    counts = passages.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count().toArrow()
     words = counts["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    weights = np.log((1 + total) / counts["count"].to_numpy()[order])
+    weights = np.log1p(total / counts["count"].to_numpy()[order])
     space = LatentSpace(words[order], weights.astype(np.float32))
     size = min(DIMENSIONS, len(words))
     if size == 0:
@@ -172,7 +185,7 @@ def _find(shared, least_common: float):
             for i in range(0, len(filled), 4096):
                 some = filled[i : i + 4096]
                 near = places[some] @ vectors.T
-                close = (near >= LEAST_COSINE * sizes[some, None] * lengths) & (near >= 0.5 * lengths**2) & (lengths > 0)
+                close = (near >= LEAST_COVERED * lengths**2) & (lengths > 0)
                 for at, passage in zip(*np.nonzero(close)):
                     step, item = some[at], owner[passage]
                     doc = text[step]
@@ -180,7 +193,7 @@ def _find(shared, least_common: float):
                         continue
                     own, reach = items[item], len(items[item])
                     around = words[max(first[doc], begins[step] - reach) : min(first[doc + 1], begins[step] + 2 * PASSAGE_WORDS + reach)]
-                    share = common_words(own, around) / reach
+                    share = closest_share(own, around, least_common)
                     answer = common_words(answers[item], around) / len(answers[item])
                     if min(share, answer) >= least_common:
                         found[doc, item] = max(found.get((doc, item), (0, 0)), (share, answer))

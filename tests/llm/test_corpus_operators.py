@@ -224,6 +224,18 @@ def test_leaks_are_found_also_when_reworded(spark, empty):
     assert decontamination.find_leaks(table(spark, texts), benchmark.where("false")).count() == 0
 
 
+def test_leaks_of_repeated_and_common_items(spark):
+    # A third of the items are copies of one text, and two are short and made of words that all items hold.
+    common = "the of and to in is"
+    items = [prose(700, 40)] * 20 + [f"{common} {prose(700 + i, 40)}" for i in range(1, 39)] + ["to the and of is in", "in of to"]
+    texts = [f"{prose(i, 90)} {item} {prose(-i, 60)}" for i, item in enumerate((items[0], items[-2], items[-1], items[30]), 1)]
+    texts.append(" ".join(f"{a} {b}" for a, b in zip(prose(20, 60).split(), prose(21, 60).split())))
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table(spark, texts), benchmark).collect()}
+    assert {(1, i) for i in range(20)} | {(2, 58), (3, 59), (4, 30)} <= found
+    assert not any(doc == 5 for doc, _ in found)
+
+
 def test_common_words_equal_table():
     pick = random.Random(4)
     for _ in range(50):
