@@ -4,7 +4,8 @@ Benchmark items are cut into passages, weighted by TF-IDF and reduced to a few
 dimensions by a randomised singular value decomposition. Every stretch of every
 document is placed in the same space and compared with all passages by cosine.
 Candidates are then checked word by word: the longest common subsequence with the
-whole item, and with its answer, tolerate changed words but not other texts.
+whole item, and with its answer if one is given, tolerate changed words but not
+other texts.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ BLOCK_ITEMS = 5000
 # The passages of one block of items are bounded, and so are the tasks that share them.
 PASSAGE_PARTS = 8
 STRETCH = 1 << 18
-ANSWER_WORDS = 8
+# Word vectors of so many runs are in memory together.
+RUNS_AT_ONCE = 256
 
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,8 +59,9 @@ def closest_share(item: np.ndarray, around: np.ndarray, least: float) -> float:
 
     In a longer stretch, the few common words of a short item are in order by chance.
     """
-    size = len(item)
-    if common_words(item, around) < least * size:
+    size, own = len(item), set(item.tolist())
+    # Counting shared words in any order is faster and never gives less.
+    if sum(map(own.__contains__, around.tolist())) < least * size or common_words(item, around) < least * size:
         return 0.0
     begins = range(0, max(len(around) - size, 1), -(-size // 2))
     share = max(common_words(item, around[i : i + 2 * size]) for i in begins) / size
@@ -85,14 +88,18 @@ class LatentSpace:
         self.words, self.vectors = words, weights[:, None]
 
     def place(self, hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """One vector for each run of words; runs start at ``begins`` and none is empty."""
+        """One vector for each run of words; runs start at ``begins`` and have 1 to ``PASSAGE_WORDS`` words."""
         places = np.zeros((len(begins), self.vectors.shape[1]), np.float32)
-        if len(self.words) and len(hashes):
-            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-            hit = np.flatnonzero(self.words[at] == hashes)
-            run, first = np.unique(np.searchsorted(begins, hit, "right") - 1, return_index=True)
-            if len(hit):
-                places[run] = np.add.reduceat(self.vectors[at[hit]], first)
+        if not len(self.words) or not len(hashes):
+            return places
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        known, ends = self.words[at] == hashes, np.append(begins[1:], len(hashes))
+        for i in range(0, len(begins), RUNS_AT_ONCE):
+            words = begins[i : i + RUNS_AT_ONCE, None] + np.arange(PASSAGE_WORDS)
+            inside = words < ends[i : i + RUNS_AT_ONCE, None]
+            words = np.minimum(words, len(hashes) - 1)
+            counted = (inside & known[words]).astype(np.float32)
+            places[i : i + RUNS_AT_ONCE] = (counted[:, None] @ self.vectors[at[words]])[:, 0]
         return places
 
     def rows(self, lists: pa.Array) -> np.ndarray:
@@ -146,7 +153,7 @@ def fit_space(passages: DataFrame) -> LatentSpace:
     side of ``DIMENSIONS`` reach the driver. Repeated passages count once, and a word
     found in all of them still has some weight, so that each passage has a place.
     """
-    passages = cut_lineage(passages.select("words").distinct())
+    passages = cut_lineage(passages.select("words").distinct().coalesce(PASSAGE_PARTS))
     total = passages.count()
     counts = passages.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count().toArrow()
     words = counts["word"].to_numpy().view(np.uint64)
@@ -194,8 +201,9 @@ def _find(shared, least_common: float):
                     own, reach = items[item], len(items[item])
                     around = words[max(first[doc], begins[step] - reach) : min(first[doc + 1], begins[step] + 2 * PASSAGE_WORDS + reach)]
                     share = closest_share(own, around, least_common)
-                    answer = common_words(answers[item], around) / len(answers[item])
-                    if min(share, answer) >= least_common:
+                    asked = answers[item]
+                    answer = common_words(asked, around) / len(asked) if len(asked) else None
+                    if share >= least_common and (answer is None or answer >= least_common):
                         found[doc, item] = max(found.get((doc, item), (0, 0)), (share, answer))
             ids = batch.column("doc_id").to_pylist()
             rows = [(ids[doc], item, *shares) for (doc, item), shares in sorted(found.items())]
@@ -209,10 +217,11 @@ def _find(shared, least_common: float):
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_common: float = 0.6) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
-    ``benchmark`` has ``item_id``, ``text`` and, if known, ``answer``; without one
-    the last words of the item stand for it. Returns ``doc_id``, ``item_id`` and
-    the shares of the item's and of the answer's words found in order near one
-    place of the document, both at least ``least_common``.
+    ``benchmark`` has ``item_id``, ``text`` and, if known, ``answer``. Returns
+    ``doc_id``, ``item_id`` and the shares of the item's and of the answer's words
+    found in order near one place of the document, both at least ``least_common``.
+    An item without an answer is judged by its text alone; its ``answer_common`` is
+    null.
 
     Null and empty texts match nothing, and neither do items without words or
     without ``item_id``. Repeated documents each get their pairs; of repeated item
@@ -236,7 +245,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_common: float =
         vectors = space.place(np.concatenate([*lists, np.zeros(0, np.uint64)]), begins)
         split = lambda column: [w[0][a:b] for w in [word_hashes(column.combine_chunks())] for a, b in zip(w[1], w[1][1:])]
         whole = dict(zip(own["item"].to_pylist(), split(own["text"])))
-        answers = {k: a if len(a) else whole[k][-ANSWER_WORDS:] for k, a in zip(whole, split(own["answer"]))}
+        answers = dict(zip(whole, split(own["answer"])))
         shared = spark.sparkContext.broadcast((space, vectors, rows["item"].to_pylist(), whole, answers))
         results.append(texts.mapInArrow(_find(shared, least_common), "doc_id long, item_id long, common double, answer_common double"))
     if not results:

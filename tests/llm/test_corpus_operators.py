@@ -236,6 +236,17 @@ def test_leaks_of_repeated_and_common_items(spark):
     assert not any(doc == 5 for doc, _ in found)
 
 
+def test_answers_count_only_where_given(spark):
+    items = [prose(800 + i, 59) for i in range(6)]
+    texts = [f"{prose(i, 90)} {' '.join(items[i].split()[:51])} {' '.join(['unrelated'] * 150)}" for i in range(2)]
+    rows = [(i, t, "forty two" if i == 1 else None) for i, t in enumerate(items)]
+    benchmark = spark.createDataFrame(rows, "item_id long, text string, answer string")
+    found = decontamination.find_leaks(table(spark, texts), benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.answer_common) for r in found] == [(1, 0, None)]
+    found = decontamination.find_leaks(table(spark, texts), benchmark.drop("answer")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 0), (2, 1)}
+
+
 def test_common_words_equal_table():
     pick = random.Random(4)
     for _ in range(50):
