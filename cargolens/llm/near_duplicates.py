@@ -3,8 +3,8 @@
 A document is the set of its distinct word shingles. Each set gets 160 minima
 under random hash functions. Runs of five minima are band keys: documents that
 share one are candidates. Of every minimum only the two lowest bits are kept,
-packed into a few integers, and the similarity of a candidate and the first
-document of its bucket is the share of equal bit pairs, corrected for chance.
+packed into a few integers, and the similarity of two candidates is the share of
+equal bit pairs, corrected for chance.
 Candidates so tied form families, and inside a family links are confirmed on the
 full sets, in blocks of bounded size.
 """
@@ -98,14 +98,41 @@ def estimated_similarity(left: str, right: str):
 
 
 def _families(distinct: DataFrame, least: float) -> DataFrame:
-    """Tie each document to the first one of its buckets if their signatures are similar enough."""
-    rows = distinct.select("doc_id", F.explode("bands").alias("band"))
-    buckets = rows.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    pairs = rows.join(buckets, "band").where("doc_id > head").select("doc_id", "head").distinct()
+    """Families such that any two documents of a bucket are in one or have been compared.
+
+    Each document is first compared with the first one of its buckets. Where that
+    leaves several families in a bucket, documents outside its largest one are
+    compared with all members of other families, a few at first and four times as
+    many in each round, since every tie found spares later comparisons.
+    """
     bits = distinct.select("doc_id", "bits")
     heads = bits.select(F.col("doc_id").alias("head"), F.col("bits").alias("head_bits"))
-    ties = pairs.join(bits, "doc_id").join(heads, "head").where(estimated_similarity("bits", "head_bits") >= least)
-    return connected_components(ties.select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
+
+    def ties(pairs: DataFrame) -> DataFrame:
+        similar = estimated_similarity("bits", "head_bits") >= least
+        found = pairs.distinct().join(bits, "doc_id").join(heads, "head").where(similar)
+        return found.select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
+
+    rows = distinct.select("doc_id", F.explode("bands").alias("band"))
+    buckets = rows.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
+    rows = cut_lineage(rows.join(buckets, "band").select("doc_id", "band", "head"))
+    families = connected_components(ties(rows.where("doc_id > head").select("doc_id", "head")))
+    rows, several = rows.select("doc_id", "band"), 1
+    while True:
+        members = rows.join(families.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        members = members.select("doc_id", "band", F.coalesce("component", "doc_id").alias("family"))
+        largest = members.groupBy("band", "family").count().groupBy("band")
+        largest = largest.agg(F.max_by("family", F.struct("count", "family")).alias("largest"), F.count("*").alias("n")).where("n > 1")
+        members = cut_lineage(members.join(largest.drop("n"), "band"))
+        if members.isEmpty():
+            return families
+        share = F.pmod(F.xxhash64("doc_id"), F.lit(several)).alias("share")
+        chosen = members.where("family != largest").groupBy("band", share).agg(F.min(F.struct("doc_id", "family")).alias("own"))
+        chosen = cut_lineage(chosen.select("band", F.col("own.doc_id").alias("head"), F.col("own.family").alias("head_family")))
+        found = ties(members.join(chosen, "band").where("family != head_family").select("doc_id", "head"))
+        families = connected_components(families.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found))
+        compared = chosen.select("band", F.col("head").alias("doc_id"))
+        rows, several = members.join(compared, ["band", "doc_id"], "left_anti").select("doc_id", "band"), 4 * several
 
 
 def _confirm(size: int, percent: int):

@@ -71,6 +71,17 @@ def test_large_family_is_linked_over_blocks(spark):
     assert {r.component_id for r in found if r.doc_id <= 300} == {1}
 
 
+def test_bucket_members_are_tied_past_a_dissimilar_first_one(spark):
+    # All four share one bucket only. The first is like none of the others, which form a chain of similar texts.
+    values = np.random.default_rng(3).integers(0, 2**32, (2, near_duplicates.MINIMA), dtype=np.uint32)
+    chain = [values[1].copy() for _ in range(3)]
+    chain[1][:40], chain[2][:80] = values[0][:40], values[0][:80]
+    rows = [(i, near_duplicates.packed_bits(v).tolist(), [7, 100 + i]) for i, v in enumerate([~values[1], *chain], 1)]
+    distinct = spark.createDataFrame(rows, "doc_id long, bits array<long>, bands array<long>")
+    found = {r.node: r.component for r in near_duplicates._families(distinct, 0.6).collect()}
+    assert found == {2: 2, 3: 2, 4: 2}
+
+
 def test_rows_without_id_are_kept(spark):
     rows = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (4, "a b c"), (4, "a b c")], "doc_id long, text string")
     found = sorted(near_duplicates.near_duplicates(rows).collect(), key=str)
