@@ -8,7 +8,6 @@ through time on windows from a bounded sample of labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,7 +20,6 @@ from cargolens.llm.text_arrays import LOWER, slices, text_bytes
 WINDOW = 32
 HIDDEN = 8
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -160,7 +158,7 @@ def _predict(languages: list[str], network: ByteNetwork | None):
                 each, _ = network.probabilities(np.ascontiguousarray(windows[part].T))
                 np.add.at(total, text[part], np.einsum("tbl,bt->bl", each, real[part].astype(np.float32)))
             total /= np.maximum(np.diff(offsets), 1)[:, None]
-            lettered = [bool(languages and t and _LETTER.search(t)) for t in batch.column("text").to_pylist()]
+            lettered = [bool(languages and t and any(map(str.isalpha, t))) for t in batch.column("text").to_pylist()]
             names = [languages[k] if ok else UNKNOWN for k, ok in zip(total.argmax(axis=1), lettered)]
             score = np.where(lettered, np.clip(total.max(axis=1), 0, 1), 0.0)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
