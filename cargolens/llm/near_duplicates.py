@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,9 @@ PLANES, WORDS = 2, -(-MINIMA // 64)
 CHANCE = 2.0**-PLANES
 # A pair of similarity 0.8 is estimated below 0.6 about once in ten million times.
 FAMILY_MARGIN = 0.2
-BLOCK_DOCUMENTS = 256
+# Bounds of a block of documents that are compared on full sets, and on signatures.
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 256, 1 << 19
+COMPARED_DOCUMENTS = 4096
 
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(0, 2**32, MINIMA, dtype=np.uint32)[:, None] | np.uint32(1)
@@ -59,9 +62,10 @@ def minima(hashes: np.ndarray) -> np.ndarray:
 
 def packed_bits(values: np.ndarray) -> np.ndarray:
     """The lowest bits of the minima, one plane of packed integers for each bit."""
-    planes = np.zeros((PLANES, WORDS * 64), np.uint8)
+    # Low bits of a linear hash hang together; mixed ones do not.
+    values, planes = mix(values.astype(np.uint64)), np.zeros((PLANES, WORDS * 64), np.uint8)
     for plane in range(PLANES):
-        planes[plane, :MINIMA] = (values >> np.uint32(plane)) & np.uint32(1)
+        planes[plane, :MINIMA] = (values >> np.uint64(plane)) & np.uint64(1)
     return np.packbits(planes, axis=1).view(np.int64).ravel()
 
 
@@ -97,42 +101,63 @@ def estimated_similarity(left: str, right: str):
     return F.expr(f"(1 - ({unequal}) / {MINIMA}D - {CHANCE}D) / (1 - {CHANCE}D)")
 
 
+def _likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Estimated similarity of one packed signature with each of several."""
+    differ = (left ^ right).reshape(len(right), PLANES, WORDS)
+    unequal = np.bitwise_count(np.bitwise_or.reduce(differ, axis=1).view(np.uint64)).sum(axis=1)
+    return (1 - unequal / MINIMA - CHANCE) / (1 - CHANCE)
+
+
+def _compare(least: float):
+    """Ties between the two sides of a task: enough of them to connect all that are similar."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids = table.column("doc_id").to_numpy()
+        bits = np.asarray(pc.list_flatten(table.column("bits"))).reshape(len(ids), -1)
+        asking = table.column("asking").to_numpy(zero_copy_only=False)
+        group, found = np.unique(ids, return_inverse=True)[1], []
+        others = np.flatnonzero(~asking)
+        for i in np.flatnonzero(asking):
+            near = others[_likeness(bits[i], bits[others]) >= least]
+            labels, first = np.unique(group[near], return_index=True)
+            for label, j in zip(labels, near[first]):
+                if label != group[i]:
+                    group[group == label] = group[i]
+                    found.append((ids[i], ids[j]))
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return compare
+
+
 def _families(distinct: DataFrame, least: float) -> DataFrame:
-    """Families such that any two documents of a bucket are in one or have been compared.
+    """Families such that any two similar documents of a bucket are in one.
 
-    Each document is first compared with the first one of its buckets. Where that
-    leaves several families in a bucket, documents outside its largest one are
-    compared with all members of other families, a few at first and four times as
-    many in each round, since every tie found spares later comparisons.
+    Each document is compared with the first one of its buckets. Those of a bucket
+    that are unlike its first one are then compared with all others there, in blocks
+    of bounded size. Any two that this leaves out are both tied to the first one.
     """
     bits = distinct.select("doc_id", "bits")
     heads = bits.select(F.col("doc_id").alias("head"), F.col("bits").alias("head_bits"))
-
-    def ties(pairs: DataFrame) -> DataFrame:
-        similar = estimated_similarity("bits", "head_bits") >= least
-        found = pairs.distinct().join(bits, "doc_id").join(heads, "head").where(similar)
-        return found.select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
-
     rows = distinct.select("doc_id", F.explode("bands").alias("band"))
     buckets = rows.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    rows = cut_lineage(rows.join(buckets, "band").select("doc_id", "band", "head"))
-    families = connected_components(ties(rows.where("doc_id > head").select("doc_id", "head")))
-    rows, several = rows.select("doc_id", "band"), 1
-    while True:
-        members = rows.join(families.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        members = members.select("doc_id", "band", F.coalesce("component", "doc_id").alias("family"))
-        largest = members.groupBy("band", "family").count().groupBy("band")
-        largest = largest.agg(F.max_by("family", F.struct("count", "family")).alias("largest"), F.count("*").alias("n")).where("n > 1")
-        members = cut_lineage(members.join(largest.drop("n"), "band"))
-        if members.isEmpty():
-            return families
-        share = F.pmod(F.xxhash64("doc_id"), F.lit(several)).alias("share")
-        chosen = members.where("family != largest").groupBy("band", share).agg(F.min(F.struct("doc_id", "family")).alias("own"))
-        chosen = cut_lineage(chosen.select("band", F.col("own.doc_id").alias("head"), F.col("own.family").alias("head_family")))
-        found = ties(members.join(chosen, "band").where("family != head_family").select("doc_id", "head"))
-        families = connected_components(families.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found))
-        compared = chosen.select("band", F.col("head").alias("doc_id"))
-        rows, several = members.join(compared, ["band", "doc_id"], "left_anti").select("doc_id", "band"), 4 * several
+    rows = cut_lineage(rows.join(buckets, "band").where("doc_id > head").select("doc_id", "band", "head"))
+    pairs = rows.select("doc_id", "head").distinct().join(bits, "doc_id").join(heads, "head")
+    pairs = cut_lineage(pairs.select("doc_id", "head", (estimated_similarity("bits", "head_bits") >= least).alias("tied")))
+
+    rows = rows.join(pairs, ["doc_id", "head"]).select("doc_id", "band", "tied")
+    blocks = F.ceil(F.count("*") / COMPARED_DOCUMENTS).alias("blocks")
+    asks = F.ceil(F.count_if(~F.col("tied")) / COMPARED_DOCUMENTS).alias("asks")
+    apart = rows.groupBy("band").agg(blocks, asks, F.count("*").alias("n")).where("asks > 0 AND n > 1").drop("n")
+    rows = cut_lineage(rows.join(apart, "band"))
+    block = lambda many: F.pmod(F.xxhash64("doc_id"), F.col(many))
+    every = lambda many: F.explode(F.sequence(F.lit(0).cast("long"), F.col(many) - 1))
+    asking = rows.where("NOT tied").select("doc_id", "band", F.lit(True).alias("asking"), block("asks").alias("l"), every("blocks").alias("r"))
+    asked = rows.select("doc_id", "band", F.lit(False).alias("asking"), every("asks").alias("l"), block("blocks").alias("r"))
+    tasks = asking.union(asked).join(bits, "doc_id").groupBy("band", "l", "r")
+    ties = tasks.applyInArrow(_compare(least), "a long, b long")
+    return connected_components(ties.union(pairs.where("tied").select("doc_id", "head")))
 
 
 def _confirm(size: int, percent: int):
@@ -163,7 +188,7 @@ def _confirm(size: int, percent: int):
     return confirm
 
 
-def _links(texts: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(texts: DataFrame, families: DataFrame, sizes: DataFrame, size: int, percent: int) -> DataFrame:
     """Confirmed links of all families.
 
     A family is cut into blocks. First each block is compared within itself and
@@ -171,7 +196,8 @@ def _links(texts: DataFrame, families: DataFrame, size: int, percent: int) -> Da
     documents it leaves apart from the first block are then compared with all
     blocks.
     """
-    many = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
+    share = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    many = families.join(sizes, "node").groupBy("component").agg(F.ceil(share).alias("blocks"))
     members = cut_lineage(
         families.join(many, "component").select(
             F.col("node").alias("doc_id"), "component", "blocks",
@@ -224,8 +250,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     firsts = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     firsts = cut_lineage(firsts.where("first IS NOT NULL"))
     distinct = sketches.join(firsts.select(F.col("first").alias("doc_id"), *same), ["doc_id", *same])
-    families = cut_lineage(_families(cut_lineage(distinct.dropDuplicates(["doc_id", *same])), percent / 100 - FAMILY_MARGIN))
-    links = _links(texts.where("doc_id IS NOT NULL"), families, shingle_words, percent)
+    distinct = cut_lineage(distinct.dropDuplicates(["doc_id", *same]))
+    families = cut_lineage(_families(distinct, percent / 100 - FAMILY_MARGIN))
+    sizes = distinct.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_shingles").alias("n_shingles"))
+    links = _links(texts.where("doc_id IS NOT NULL"), families, sizes, shingle_words, percent)
     copies = sketches.join(firsts, same).where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     labels = connected_components(links.union(copies))
     return (

@@ -82,6 +82,18 @@ def test_bucket_members_are_tied_past_a_dissimilar_first_one(spark):
     assert found == {2: 2, 3: 2, 4: 2}
 
 
+@pytest.mark.parametrize("block", [1, 2, 4096])
+def test_blocks_of_a_bucket_are_all_compared(spark, monkeypatch, block):
+    # One bucket of made-up signatures: pairs of similar ones among many that are unlike each other.
+    monkeypatch.setattr(near_duplicates, "COMPARED_DOCUMENTS", block)
+    values = np.random.default_rng(8).integers(0, 2**32, (12, near_duplicates.MINIMA), dtype=np.uint32)
+    values[6:, :130] = values[:6, :130]
+    rows = [(i, near_duplicates.packed_bits(v).tolist(), [7]) for i, v in enumerate(values, 1)]
+    distinct = spark.createDataFrame(rows, "doc_id long, bits array<long>, bands array<long>")
+    found = {r.node: r.component for r in near_duplicates._families(distinct, 0.6).collect()}
+    assert found == {i: (i - 1) % 6 + 1 for i in range(1, 13)}
+
+
 def test_rows_without_id_are_kept(spark):
     rows = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (4, "a b c"), (4, "a b c")], "doc_id long, text string")
     found = sorted(near_duplicates.near_duplicates(rows).collect(), key=str)
@@ -145,10 +157,10 @@ def test_language_network_on_held_out_texts(spark, empty):
     other = ["zu", "gra", "ek", "schi", "not", "welf", "um", "ju"]
     known = [(prose(i, 60, s), lang) for i in range(60) for lang, s in (("aa", SYLLABLES), ("bb", other))]
     labelled = spark.createDataFrame([*known, (None, "aa"), ("text", None)], "text string, lang string")
-    new = [prose(1000 + i, 30, s) for i in range(20) for s in (SYLLABLES, other)] + [None, "12 34", ""]
+    new = [prose(1000 + i, 30, s) for i in range(20) for s in (SYLLABLES, other)] + [None, "12 34", "", "½ ² Ⅷ"]
     found = {r.doc_id: r for r in language_id.identify_languages(table(spark, new), labelled).collect()}
     right = sum(found[i + 1].lang_pred == ("aa", "bb")[i % 2] for i in range(40))
-    assert right >= 38 and [found[i].lang_pred for i in (41, 42, 43)] == ["und"] * 3
+    assert right >= 38 and [found[i].lang_pred for i in (41, 42, 43, 44)] == ["und"] * 4
     assert all(0 <= r.score <= 1 for r in found.values())
     assert {r.lang_pred for r in language_id.identify_languages(table(spark, new), labelled.where("false")).collect()} == {"und"}
     assert language_id.identify_languages(empty, labelled).count() == 0
