@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.llm.text_arrays import prefix_hashes, slices, span_hashes, text_bytes
+from cargolens.llm.text_arrays import SLICE_BYTES, prefix_hashes, slices, span_hashes, text_bytes
 
 # Letters without a piece are written as bytes, at a cost above that of any pieces.
 BYTE_COST = 1e7
@@ -120,7 +120,7 @@ def _decode(vocabulary: Vocabulary):
         spelled = np.frombuffer(b"".join(vocabulary.spelled), np.uint8)
         sizes = np.array([len(s) for s in vocabulary.spelled])
         begins = np.cumsum(sizes) - sizes
-        for batch in batches:
+        for batch in slices(batches, "ids", SLICE_BYTES // 4):
             lists = batch.column("ids").fill_null([])
             ids, counts = np.asarray(lists.flatten()), np.asarray(pc.list_value_length(lists))
             data = spelled[_ranges(begins[ids], sizes[ids])]
@@ -135,6 +135,17 @@ def _decode(vocabulary: Vocabulary):
     return decode
 
 
+def _encode_and_compare(vocabulary: Vocabulary):
+    """Encode and decode in one worker, so that texts need not leave it to be compared."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _decode(vocabulary)(_encode(vocabulary)(batches)):
+            same = pc.equal(batch.column("decoded"), pc.fill_null(batch.column("text"), ""))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), same], ["doc_id", "ids", "restored"])
+
+    return compare
+
+
 def encode_pieces(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Piece ids of every whole text: ``doc_id``, ``text`` and ``ids``.
 
@@ -162,6 +173,6 @@ def default_model() -> str:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of all documents, each decoded again to show that nothing is lost."""
     vocabulary = Vocabulary.load(default_model())
-    encoded = encode_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), vocabulary)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decode_pieces(encoded, vocabulary).select("doc_id", F.size("ids").alias("n_ids"), "ids", same.alias("restored"))
+    rows = spark.read.parquet(f"{data_dir}/documents.parquet").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    encoded = rows.mapInArrow(_encode_and_compare(vocabulary), "doc_id long, ids array<int>, restored boolean")
+    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", "restored")

@@ -30,13 +30,15 @@ _powers: dict[str, np.ndarray] = {}
 
 
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each piece holds about ``most`` bytes of text.
+    """Cut batches so that each piece holds about ``most`` bytes of text, or items of a list column.
 
     A longer text makes a piece of its own, so memory is bounded by the longest
     document and not by how many long ones meet in a batch.
     """
     for batch in batches:
-        sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), dtype=np.int64)
+        column = batch.column(text)
+        length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+        sizes = np.asarray(pc.fill_null(length(column), 0), dtype=np.int64)
         ends, start = np.cumsum(sizes), 0
         while start < len(sizes):
             base = ends[start] - sizes[start]
