@@ -26,8 +26,8 @@ def parse_date(c: str | Column, formats: Sequence[str] = DATE_FORMATS) -> Column
     """First format that parses the whole text as a calendar date, else null."""
     col = F.col(c) if isinstance(c, str) else c
     pattern = {
-        "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-        "MM/dd/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
+        "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+        "MM/dd/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z",
     }
     parsed = [
         F.when(col.rlike(pattern[f]), F.try_to_timestamp(col, F.lit(f)))

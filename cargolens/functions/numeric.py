@@ -97,7 +97,7 @@ def bin_left_closed(c: str | Column, edges: Sequence[float]) -> Column:
 def clean_currency(c: str | Column) -> Column:
     """Strip ``$`` and ``,`` and read a whole number; anything else gives null."""
     s = F.regexp_replace(_col(c), r"[$,]", "")
-    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("bigint"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("bigint"))
 
 
 def round_usd(c: str | Column) -> Column:

@@ -6,13 +6,15 @@ bounded top-k, so its size (and what is broadcast to apply it) is fixed by the
 cap. Uncapped vocabularies are used only for bounded domains (HS codes,
 months, years).
 
-Applying a vocabulary to token arrays explodes the tokens, joins them to the
-broadcast vocabulary and regroups them by row id; no row's tokens ever meet
-another row's, so the regrouping shuffle is spread evenly by the unique id.
+A capped vocabulary is applied to token arrays inside their rows, one Arrow batch
+at a time, so no token is ever shuffled.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +63,30 @@ def lookup(
     )
 
 
+def id_lookup(vocab: DataFrame, unknown_id: int) -> tuple:
+    """Column functions that map arrays of text, and single texts, to ids of a capped vocabulary.
+
+    The vocabulary goes to the tasks with the function. Each Arrow batch is mapped in
+    one pass, so an array's ids stay in its row and in order; nulls stay null.
+    """
+    table = vocab.select("term", F.col("id").cast("int")).toArrow()
+    terms, ids = (pa.concat_arrays(table[c].chunks) if table.num_rows else pa.array([], k) for c, k in (("term", pa.string()), ("id", pa.int32())))
+
+    def find(values: pa.Array) -> pa.Array:
+        return pc.fill_null(ids.take(pc.index_in(values.cast(terms.type), value_set=terms)), unknown_id)
+
+    @F.arrow_udf("array<int>")
+    def of_arrays(values: pa.Array) -> pa.Array:
+        ends = np.cumsum(np.concatenate([[0], pc.fill_null(pc.list_value_length(values), 0).to_numpy()]))
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), find(values.flatten()), mask=values.is_null())
+
+    @F.arrow_udf("int")
+    def of_values(values: pa.Array) -> pa.Array:
+        return pc.if_else(values.is_valid(), find(values), pa.scalar(None, pa.int32()))
+
+    return of_arrays, of_values
+
+
 def token_ids(
     df: DataFrame,
     id_col: str,
@@ -70,26 +96,9 @@ def token_ids(
     out: str,
 ) -> DataFrame:
     """``(id_col, out)``: each row's token array mapped to an id array in token
-    order; unknown tokens get ``unknown_id`` and a null array stays null.
-
-    ``id_col`` must identify rows. The tokens are exploded (outer, so empty and
-    null arrays keep their row), joined to the broadcast vocabulary and
-    regrouped by id; the input is not joined back, so the token arrays are
-    computed once. When the input is already partitioned by ``id_col`` the
-    regrouping needs no shuffle.
-    """
-    exploded = df.select(
-        id_col, F.col(tokens_col).isNull().alias("_null"), F.posexplode_outer(tokens_col).alias("_pos", "_tok")
-    )
-    v = vocab.select(F.col("term").alias("_tok"), F.col("id").alias("_id"))
-    mapped = exploded.join(F.broadcast(v), "_tok", "left")
-    pair = F.struct("_pos", F.coalesce("_id", F.lit(unknown_id)).alias("_id"))
-    regrouped = mapped.groupBy(id_col).agg(
-        F.max("_null").alias("_null"),
-        F.array_sort(F.collect_list(F.when(F.col("_pos").isNotNull(), pair))).alias("_pairs"),
-    )
-    ids = F.transform("_pairs", lambda p: p["_id"].cast("int"))
-    return regrouped.select(id_col, F.when(~F.col("_null"), ids).alias(out))
+    order; unknown tokens get ``unknown_id`` and a null array stays null."""
+    of_arrays, _ = id_lookup(vocab, unknown_id)
+    return df.select(id_col, of_arrays(tokens_col).alias(out))
 
 
 def pad_right(arr: Column | str, length: int, pad: int = 0) -> Column:

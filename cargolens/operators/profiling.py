@@ -120,8 +120,8 @@ def value_kind(c: str | F.Column) -> F.Column:
     s = F.btrim(F.col(c) if isinstance(c, str) else c)
     return (
         F.when(s == "", "empty")
-        .when(s.rlike(r"^[+-]?[0-9]+$"), "integer")
-        .when(s.rlike(r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)$"), "decimal")
+        .when(s.rlike(r"^[+-]?[0-9]+\z"), "integer")
+        .when(s.rlike(r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)\z"), "decimal")
         .when(s.isNotNull(), "text")
     )
 

@@ -2,9 +2,9 @@
 embeddings and the simpler linear presets.
 
 The value model is trained once per data folder and saved under the shared
-folder (keyed by the folder, the library version and the training config);
-jobs that need "the saved value model" load it from there and train it only
-when it is missing.
+folder (keyed by the folder, the state of its files, the library version and the
+training config); jobs that need "the saved value model" load it from there and
+train it only when it is missing.
 """
 
 from __future__ import annotations
@@ -95,13 +95,16 @@ def model_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFram
     return spark.read.parquet(path)
 
 
-def _model_key(data_dir: str, cfg: ValueModelConfig) -> str:
-    raw = json.dumps([os.path.abspath(data_dir), __version__, asdict(cfg)], sort_keys=True)
+def _model_key(spark: SparkSession, data_dir: str, cfg: ValueModelConfig) -> str:
+    """Differs for each state of the input files: rows are split anew when bills
+    change, and an older model may have learned from rows that are then test rows."""
+    state = [os.path.abspath(data_dir), input_state(spark, data_dir), SEED, __version__, asdict(cfg)]
+    raw = json.dumps(state, sort_keys=True)
     return hashlib.sha1(raw.encode()).hexdigest()[:16]
 
 
 def model_path(spark: SparkSession, data_dir: str, cfg: ValueModelConfig = ValueModelConfig()) -> str:
-    return f"{shared_dir(spark)}/value-model-{_model_key(data_dir, cfg)}"
+    return f"{shared_dir(spark)}/value-model-{_model_key(spark, data_dir, cfg)}"
 
 
 def runs_root(spark: SparkSession) -> str:
@@ -338,7 +341,10 @@ def _preset_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares fit of log value on month, code, code-description tokens and
-    standardized weight; per-split errors."""
+    standardized weight; per-split errors.
+
+    The log of the weight is an input too: without it, predictions for heavy bills
+    grow without bound and the model is worse than the training mean."""
     rows = _preset_rows(spark, data_dir)
     train = rows.where("split = 'train'")
     months = [r["term"] for r in frequency_vocabulary(term_counts(train, "ade_month")).orderBy("id").collect()]

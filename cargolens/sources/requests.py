@@ -4,7 +4,8 @@ Bodies are parsed once into VARIANT values, so every field's JSON type can be
 checked exactly (a number is not a string and vice versa) before it is read.
 A record needs ``ade_month``, ``hscode_04`` and ``description`` as JSON
 strings and ``weight`` as a whole number: a JSON integer, a number with zero
-fraction, or a string of decimal digits. Extra fields are ignored.
+fraction, or a string of decimal digits. Extra fields are ignored, also where one
+is given twice; of a needed field given twice the last one counts.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 STRING_FIELDS = ("ade_month", "hscode_04", "description")
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -38,7 +40,7 @@ def _weight_field(rec: Column) -> tuple[Column, Column]:
             (kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")) & (as_num == F.floor(as_num)),
             as_num.try_cast("bigint"),
         )
-        .when((kind == "STRING") & as_text.rlike(r"^[0-9]+$"), as_text.try_cast("bigint"))
+        .when((kind == "STRING") & as_text.rlike(r"^[0-9]+\z"), as_text.try_cast("bigint"))
     )
     return whole, whole.isNotNull()
 
@@ -46,7 +48,11 @@ def _weight_field(rec: Column) -> tuple[Column, Column]:
 def parse_requests(df: DataFrame, id_col: str = "request_id", body_col: str = "body") -> DataFrame:
     """One row per record (or per invalid body) with the typed fields, ``valid``
     and an ``error`` message; ``pos`` is the 0-based record position, null for a
-    body that is not a JSON array. An empty array gives no rows."""
+    body that is not a JSON array. An empty array gives no rows.
+
+    Spark looks up whether a key may be repeated when it plans a query, so that
+    setting stays on in the session."""
+    df.sparkSession.conf.set(_REPEATED_KEYS, "true")
     parsed = df.withColumn("_json", F.try_parse_json(body_col))
     is_array = F.coalesce(_kind(F.col("_json")).startswith("ARRAY"), F.lit(False))
     bad_body = parsed.where(~is_array).select(

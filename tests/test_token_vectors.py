@@ -1,6 +1,7 @@
 """Token vectors: the same on every partitioning, near for tokens used alike, one for unknown tokens."""
 
-from cargolens.plans import modeling, scoring
+from cargolens.ml.vectors import token_vectors
+from cargolens.plans import modeling
 
 
 def _texts(spark):
@@ -15,7 +16,7 @@ def test_vectors_do_not_depend_on_partitioning(spark):
     terms = spark.createDataFrame([(w, i) for i, w in enumerate("red blue cotton shirts steel iron pipe fittings".split(), 2)], "term string, id int")
     found = []
     for parts in (1, 7):
-        rows = scoring.token_vectors(texts.repartition(parts), "record_id", "container_description_text", terms, size=64).collect()
+        rows = token_vectors(texts.repartition(parts), "record_id", "container_description_text", terms, size=64).collect()
         found.append({r.term: r.vector for r in rows})
     assert found[0] == found[1]
     assert len(found[0]) == 9 and None in found[0] and all(len(v) == 64 for v in found[0].values())
