@@ -123,7 +123,7 @@ FULL_UPPER_EXPANSIONS = (
     ("ﬄ", "ffl"), ("ﬅ", "st"), ("ﬆ", "st"),
 )
 
-def _norm_sql(c: str) -> str:
+def norm_sql(c: str) -> str:
     cleaned = f"coalesce(regexp_replace({c}, '[^\\pL\\p{{Nl}}\\p{{No}}]+', ' ', 'g'), '[UNK]')"
     for lig, plain in FULL_UPPER_EXPANSIONS:
         cleaned = f"replace({cleaned}, '{lig}', '{plain}')"
@@ -132,9 +132,9 @@ def _norm_sql(c: str) -> str:
 
 NORMALIZE_SHIPMENT_TEXT_SQL = f"""
 SELECT record_id,
-       {_norm_sql('container_description_text')} AS description,
-       {_norm_sql('port_of_foreign_lading_name')} AS port_of_lading,
-       {_norm_sql('port_of_unlading_name')} AS port_of_unlading
+       {norm_sql('container_description_text')} AS description,
+       {norm_sql('port_of_foreign_lading_name')} AS port_of_lading,
+       {norm_sql('port_of_unlading_name')} AS port_of_unlading
 FROM bol_shipments
 """
 
