@@ -11,10 +11,11 @@ from cargolens.operators.keys import join_on_keys
 from cargolens.operators.outliers import replace_tails_with_median, winsorize
 from cargolens.operators.profiling import summarize
 from cargolens.operators.quantiles import group_quantiles
-from cargolens.operators.setops import tables_equal
+from cargolens.operators.setops import changed_rows, tables_equal
 from cargolens.operators.splits import uniform_sample as sample_rows
 from cargolens.plans.sqlparts import nan_null
 from cargolens.session import cut_lineage, fresh_path
+from cargolens.sources.month_files import MONTH, read_months
 from cargolens.sources.tables import read_table
 
 FEED_GROUP = ["ada_month", "hscode_04"]
@@ -247,3 +248,10 @@ def parquet_round_trip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed to Parquet, read it back and report whether the copy is equal."""
     feed = read_feed(spark, data_dir)
     return round_trip(feed, fresh_path(spark, "feed-copy"))
+
+
+# --- deliveries ---------------------------------------------------------------
+
+def compare_deliveries(spark: SparkSession, old: str, new: str) -> DataFrame:
+    """Feed rows that differ between two folders of monthly files, so that only these need new estimates."""
+    return changed_rows(read_months(spark, old), read_months(spark, new), "feed_id", MONTH)
