@@ -299,9 +299,9 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 # --- simpler presets ---------------------------------------------------------
 
-def fit_linear_preset(train: DataFrame, huber: bool, stages: list, features_col: str) -> PipelineModel:
-    """Least-squares (or Huber) linear fit of ``label`` on ``features_col``."""
-    lr = LinearRegression(
+def _linear(features_col: str, weight_col: str | None = None, huber: bool = False) -> LinearRegression:
+    weight = {"weightCol": weight_col} if weight_col else {}
+    return LinearRegression(
         featuresCol=features_col,
         labelCol="label",
         predictionCol="log_pred",
@@ -311,8 +311,45 @@ def fit_linear_preset(train: DataFrame, huber: bool, stages: list, features_col:
         # Rare terms must not get weights as large as their inverse spread.
         standardization=False,
         maxIter=100,
+        **weight,
     )
-    prep = PipelineModel(stages)
-    fitted = lr.fit(prep.transform(train))
+
+
+def _with_output(stages: list, fitted) -> PipelineModel:
     out = SQLTransformer(statement="SELECT *, exp(log_pred) AS pred FROM __THIS__")
     return PipelineModel([*stages, fitted, out])
+
+
+def fit_linear_preset(train: DataFrame, stages: list, features_col: str, huber: bool = False) -> PipelineModel:
+    """Least-squares (or Huber) linear fit of ``label`` on ``features_col``."""
+    return _with_output(stages, _linear(features_col, huber=huber).fit(PipelineModel(stages).transform(train)))
+
+
+# Residuals below this count as this large, so that no row gets unbounded weight.
+LEAST_RESIDUAL = 0.05
+
+
+def fit_absolute_preset(
+    train: DataFrame, stages: list, features_col: str, most_rounds: int = 8, tolerance: float = 1e-3
+) -> tuple[PipelineModel, list[float]]:
+    """Linear fit of ``label`` with absolute loss, by iteratively reweighted least squares.
+
+    Each round fits least squares with every row weighted by the inverse of its last
+    residual, so that squares count like absolute values. Rounds end once the loss
+    falls by less than ``tolerance`` of itself. Returns the model of the smallest loss
+    and the mean absolute residual after each round.
+    """
+    rows = PipelineModel(stages).transform(train).select("label", features_col).persist(StorageLevel.MEMORY_AND_DISK)
+    weighted, losses, best = rows.withColumn("_w", F.lit(1.0)), [], None
+    for _ in range(most_rounds):
+        fitted = _linear(features_col, "_w").fit(weighted)
+        residual = F.abs(F.col("label") - F.col("log_pred"))
+        scored = fitted.transform(rows)
+        losses.append(scored.agg(F.avg(residual)).first()[0])
+        if losses[-1] == min(losses):
+            best = fitted
+        if len(losses) > 1 and losses[-2] - losses[-1] < tolerance * losses[-2]:
+            break
+        weighted = scored.withColumn("_w", 1 / F.greatest(residual, F.lit(LEAST_RESIDUAL))).drop("log_pred")
+    rows.unpersist()
+    return _with_output(stages, best), losses

@@ -12,13 +12,12 @@ from functools import reduce
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolens.functions.dates import month_abbrev, year_range
 from cargolens.functions.text import normalize_text
 from cargolens.ml.evaluation import mae, mape, total_diff_pct
-from cargolens.operators.dedup import distinct_payload
 from cargolens.operators.joins import inflation_ratios
 from cargolens.plans.cleaning import complete
 from cargolens.plans.modeling import MODEL_INPUTS, log_run, model_rows
@@ -79,15 +78,22 @@ def compare_feature_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dated_bills(bills: DataFrame, price_index: DataFrame, first: int = 2016, last: int = 2022) -> DataFrame:
-    """Distinct complete bills of the given years with the model's inputs and their value in 2022 dollars."""
+def dated_bills(
+    bills: DataFrame, price_index: DataFrame, first: int = 2016, last: int = 2022, more: Sequence[Column] = ()
+) -> DataFrame:
+    """Distinct complete bills of the given years with the model's inputs and their value in 2022 dollars.
+
+    ``more`` holds named aggregates over equal bills that come along as further columns.
+    """
     whole = bills.where(
         year_range("date_estimated_arrival", first, last) & complete(bills) & (F.col("harmonized_weight") > 0) & (F.col("harmonized_value") > 0)
     )
-    distinct = distinct_payload(whole, PROVIDER_COLUMNS).withColumn("year", F.year("date_estimated_arrival"))
+    distinct = whole.groupBy(*PROVIDER_COLUMNS).agg(F.min("record_id").alias("record_id"), *more)
+    others = [c for c in distinct.columns if c not in PROVIDER_COLUMNS]
+    distinct = distinct.withColumn("year", F.year("date_estimated_arrival"))
     value = F.col("harmonized_value") * F.col("_ratio")
     return distinct.join(F.broadcast(inflation_ratios(price_index)), F.col("year") == F.col("_year")).select(
-        "record_id", "year", month_abbrev("date_estimated_arrival").alias("ade_month"), "hscode_04",
+        *others, "year", month_abbrev("date_estimated_arrival").alias("ade_month"), "hscode_04",
         normalize_text("container_description_text").alias("description"), F.col("harmonized_weight").alias("weight"),
         value.alias("value"), F.log(value).alias("label"),
     ).where("label IS NOT NULL")

@@ -30,6 +30,7 @@ from cargolens.ml.models import (
     ValueModelConfig,
     bigrams_sql,
     code_vectors,
+    fit_absolute_preset,
     fit_linear_preset,
     fit_value_model,
     tokens_sql,
@@ -364,7 +365,7 @@ def linear_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
         CountVectorizerModel.from_vocabulary(toks or [UNKNOWN_SLOT], "_t", "_tv", binary=True),
         VectorAssembler(inputCols=["_mv", "_cv", "_tv", "_z", "_lw"], outputCol="lin_features", handleInvalid="keep"),
     ]
-    model = fit_linear_preset(train, False, stages, "lin_features")
+    model = fit_linear_preset(train, stages, "lin_features")
     model.write().overwrite().save(f"{shared_dir(spark)}/linear-model-{tracking.new_run_id()[:8]}")
     metrics = cut_lineage(split_metrics(model.transform(rows), "value", "pred"))
     log_run(spark, {"x": ["ade_month", "hscode_04", "hscode_04_desc_short", "weight"], "y": ["value"]}, [], metrics,
@@ -373,7 +374,7 @@ def linear_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ngram_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Huber (absolute-like) fit of log value on month, code, weight bins and
+    """Absolute-loss fit of log value on month, code, weight bins and
     description unigram and bigram presence; per-split errors."""
     from cargolens.ml.models import _edges
 
@@ -396,9 +397,9 @@ def ngram_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
         Bucketizer(splits=splits, inputCol="_w", outputCol="_wb", handleInvalid="keep"),
         VectorAssembler(inputCols=["_mv", "_cv", "_wb", "_gv"], outputCol="ng_features", handleInvalid="keep"),
     ]
-    model = fit_linear_preset(train, True, stages, "ng_features")
+    model, losses = fit_absolute_preset(train, stages, "ng_features")
     model.write().overwrite().save(f"{shared_dir(spark)}/ngram-model-{tracking.new_run_id()[:8]}")
     metrics = cut_lineage(split_metrics(model.transform(rows), "value", "pred"))
     log_run(spark, {"x": ["ade_month", "hscode_04", "weight", "description"], "y": ["value"]}, [], metrics,
-            {"model": "ngram"})
+            {"model": "ngram", "losses": losses})
     return metrics.select("split", "rows", "mae", "mape", "total_diff_pct")
