@@ -25,8 +25,9 @@ def _row_key(documents: DataFrame):
 
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules of their language and source."""
-    judged = judge_quality(documents.select(_row_key(documents).alias("doc_id"), "text", "lang", "source"))
+    """Drop documents that fail the quality rules of their language and source, where the table tells them."""
+    groups = [c for c in ("lang", "source") if c in documents.columns]
+    judged = judge_quality(documents.select(_row_key(documents).alias("doc_id"), "text", *groups))
     kept = judged.where("kept").select(F.col("doc_id").alias("kept_row")).distinct()
     return documents.join(kept, _row_key(documents) == F.col("kept_row"), "left_semi")
 
