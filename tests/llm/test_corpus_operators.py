@@ -198,6 +198,24 @@ def test_toxicity_sees_disguised_words(spark, empty):
     assert {r.score < 0.1 for r in toxicity.score_toxicity(table(spark, new), labelled.where("toxic = 0")).collect()} == {True}
 
 
+def test_toxicity_reads_signs_at_the_end_and_doubled_letters(spark):
+    # Made-up insults, disguised in ways that the labelled texts do not show.
+    clean = [prose(i, 50) for i in range(150)]
+    toxic = [f"{prose(1000 + i, 25)} {('dolkin', 'brimot')[i % 2]} {prose(2000 + i, 25)}" for i in range(60)]
+    labelled = spark.createDataFrame([(t, 0) for t in clean] + [(t, 1) for t in toxic], "text string, toxic int")
+    new = ["a brimo7 here", "8r1m07", "ddoollkkiinn", "d0lk1n!!", "brrimmot", "total!", "aall wwell", "mp3 x2", "a1" * 3000]
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(table(spark, new), labelled).collect()}
+    assert [found[i + 1] >= 0.7 for i in range(9)] == [True] * 5 + [False] * 4
+
+
+def test_labels_are_drawn_at_even_rates(spark):
+    documents = spark.range(20_000).selectExpr("id AS doc_id", "'text' AS text")
+    labels = spark.range(20_000).selectExpr("id AS doc_id", "CAST(id % 4 = 0 AS INT) AS toxic")
+    drawn = dict(toxicity.labelled_sample(documents, labels, toxic=1000, clean=40_000).groupBy("toxic").count().collect())
+    assert 850 < drawn[1] < 1150 and drawn[0] == 15_000
+    assert toxicity.labelled_sample(documents, labels.where("false")).count() == 0
+
+
 def test_word_scores_equal_brute_force(spark, texts, empty):
     words = lambda t: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + ["\n"]
     counts: dict[str, int] = {}
