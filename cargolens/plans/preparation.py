@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargolens.functions.dates import month_abbrev
@@ -76,13 +76,21 @@ def narrow(cand: DataFrame) -> DataFrame:
     )
 
 
-def trim_stages(rows: DataFrame, cfg: TrimConfig = TrimConfig()) -> list[tuple[str, DataFrame]]:
-    """Survivors after each stage, each one checkpointed."""
-    cur = cut_lineage(rows)
-    out = [("candidates", cur)]
+def trim_stages(rows: DataFrame, cfg: TrimConfig = TrimConfig()) -> tuple[DataFrame, list[tuple[str, Observation]]]:
+    """Survivors of all stages, and for each stage its name and the observed number of ``rows`` it left.
+
+    Rows are counted while the stage is written. Counting is its last step, where
+    Spark counts each task once even if an executor is lost.
+    """
+    out = []
+
+    def written(name: str, left: DataFrame) -> DataFrame:
+        out.append((name, Observation()))
+        return cut_lineage(left.observe(out[-1][1], F.count(F.lit(1)).alias("rows")))
+
+    cur = written("candidates", rows)
     flagged = zscore_flags(cur, ["weight", "value"], cfg.sigma)
-    cur = cut_lineage(drop_flagged(flagged, ["weight_out", "value_out"]).drop("weight_out", "value_out"))
-    out.append(("sigma", cur))
+    cur = written("sigma", drop_flagged(flagged, ["weight_out", "value_out"]).drop("weight_out", "value_out"))
     passes = [
         ("code_weight", ["hscode_04"], "weight", cfg.code_lo, cfg.code_hi, cfg.floor_weight),
         ("code_value", ["hscode_04"], "value", cfg.code_lo, cfg.code_hi, cfg.floor_value),
@@ -91,9 +99,8 @@ def trim_stages(rows: DataFrame, cfg: TrimConfig = TrimConfig()) -> list[tuple[s
         ("band_value", ["_band"], "value", cfg.band_lo, cfg.band_hi, cfg.band_floor),
     ]
     for name, keys, col, lo, hi, floor in passes:
-        cur = cut_lineage(keep_within_group_quantiles(cur, keys, col, lo, hi, floor))
-        out.append((name, cur))
-    return out
+        cur = written(name, keep_within_group_quantiles(cur, keys, col, lo, hi, floor))
+    return cur, out
 
 
 def _trim_sql() -> str:
@@ -148,17 +155,14 @@ def _trim_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survivors of the valid-row filters and the six sequential outlier passes."""
-    return trim_stages(_trim_inputs(spark, data_dir))[-1][1].select("record_id", "hssection")
+    return trim_stages(_trim_inputs(spark, data_dir))[0].select("record_id", "hssection")
 
 
 def trim_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left after each stage of the preparation trim, for audit."""
-    stages = trim_stages(_trim_inputs(spark, data_dir))
-    parts = [df.agg(F.count(F.lit(1)).alias("rows_left")).select(F.lit(name).alias("stage"), "rows_left") for name, df in stages]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    _, stages = trim_stages(_trim_inputs(spark, data_dir))
+    # A stage whose plan Spark found to be empty observes nothing.
+    return spark.createDataFrame([(name, seen.get.get("rows", 0)) for name, seen in stages], "stage string, rows_left long")
 
 
 # --- weight_band_profile ----------------------------------------------------
@@ -214,7 +218,7 @@ def prepare(
     """
     sectioned = sectioned_rows(raw, hs)
     cand = distinct_payload(sectioned, [*PROVIDER_COLUMNS, "hssection"])
-    survivors = trim_stages(narrow(cand), cfg)[-1][1].select("record_id", "hssection")
+    survivors = trim_stages(narrow(cand), cfg)[0].select("record_id", "hssection")
     # A survivor is the smallest record_id of its payload and record_id is unique,
     # so its wide columns come straight from the sectioned rows; the wide
     # deduplication does not run a second time.
