@@ -26,6 +26,9 @@ def test_vectors_do_not_depend_on_partitioning(spark):
 
     assert alike("red", "blue") > alike("red", "iron")
     assert any(found[0][None])
+    # Few different values, so that files of many vectors stay small.
+    assert all((x * 4096).is_integer() for v in found[0].values() for x in v)
+    assert all(abs(sum(x * x for x in v) - 1) < 1e-2 for v in found[0].values())
 
 
 def test_new_bills_reach_the_next_model_rows(spark, small_dir, tmp_path):
