@@ -57,6 +57,18 @@ def test_quantiles_without_keys_plan_no_cartesian_product(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_bounds_of_few_groups_reach_their_rows_without_a_shuffle(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.range(1001).selectExpr("id", "id % 7 AS k", "CAST(id AS DOUBLE) AS v")
+        kept = keep_within_group_quantiles(df, ["k"], "v", 0.01, 0.99)
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().toString()
+        assert kept.count() == 1001 - 2 * 7 * 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_approx_quantiles_within_rank_error(spark):
     df = spark.range(10_000).select(F.col("id").cast("double").alias("v"))
     row = group_quantiles_approx(df, [], "v", [0.5], ["m"]).first()
