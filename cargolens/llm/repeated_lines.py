@@ -21,6 +21,8 @@ from cargolens.session import cut_lineage
 
 FILTER_BITS = 26
 SEGMENT_BITS = 20
+# Bytes of text that a task looks at together; its arrays take about 60 times as much memory.
+PART_BYTES = 1 << 19
 
 
 class Lines:
@@ -60,7 +62,7 @@ def _bits(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 def _mark(least: int, bits: int):
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros(1 << bits, bool), np.zeros(1 << bits, bool)
-        for batch in slices(batches):
+        for batch in slices(batches, most=PART_BYTES):
             lines = Lines(batch.column("text"))
             hashes, counts = np.unique(lines.hashes[lines.distinct_long(least)], return_counts=True)
             one, two = _bits(hashes, bits)
@@ -97,7 +99,7 @@ def _suspects(seen_again, least: int, bits: int):
     def suspects(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = seen_again.value
         has = lambda at: (packed[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
-        for batch in slices(batches):
+        for batch in slices(batches, most=PART_BYTES):
             lines = Lines(batch.column("text"))
             at = lines.distinct_long(least)
             one, two = _bits(lines.hashes[at], bits)
@@ -113,7 +115,7 @@ def _suspects(seen_again, least: int, bits: int):
 
 def _rewrite(least: int):
     def rewrite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=PART_BYTES):
             lines = Lines(batch.column("text"))
             texts, dropped = batch.column("text").to_pylist(), []
             for i, unwanted in enumerate(batch.column("unwanted").to_pylist()):
