@@ -171,19 +171,23 @@ def _score(model: np.ndarray, marked: np.ndarray, doubt: np.ndarray):
     return score
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, toxic: int = 3000, clean: int = 12000) -> DataFrame:
-    """Texts of about ``toxic`` toxic and ``clean`` other labelled documents, or of all if there are fewer.
+def labelled_sample(documents: DataFrame, labels: DataFrame, toxic: int | None = None, clean: int | None = None) -> DataFrame:
+    """Texts of all labelled documents, or of about ``toxic`` toxic and ``clean`` other ones.
 
     Documents are drawn by the hash of their id, each kind at the rate that gives
     the wanted number, so labels are neither sorted nor gathered.
     """
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    known = cut_lineage(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    count = dict(known.groupBy("toxic").count().collect())
-    rate = F.when(F.col("toxic") == 1, toxic / count.get(1, 1)).otherwise(clean / count.get(0, 1))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) < rate * (1 << 31))
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    if toxic is not None or clean is not None:
+        known = cut_lineage(known)
+        count = dict(known.groupBy("toxic").count().collect())
+        rates = [1.0 if wanted is None else wanted / count.get(kind, 1) for kind, wanted in ((1, toxic), (0, clean))]
+        rate = F.when(F.col("toxic") == 1, rates[0]).otherwise(rates[1])
+        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) < rate * (1 << 31))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    # There may be as many labels as documents, too many to send to every task.
+    return texts.join(known.hint("merge"), "doc_id").select("text", "toxic")
 
 
 def score_toxicity(documents: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -216,6 +216,12 @@ def test_labels_are_drawn_at_even_rates(spark):
     assert toxicity.labelled_sample(documents, labels.where("false")).count() == 0
 
 
+def test_all_labels_are_learned_from_unless_fewer_are_wanted(spark):
+    documents = spark.range(20_000).selectExpr("id AS doc_id", "'text' AS text")
+    labels = spark.range(20_000).selectExpr("id AS doc_id", "CAST(id % 4 = 0 AS INT) AS toxic")
+    assert dict(toxicity.labelled_sample(documents, labels).groupBy("toxic").count().collect()) == {0: 15_000, 1: 5_000}
+
+
 def test_word_scores_equal_brute_force(spark, texts, empty):
     words = lambda t: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + ["\n"]
     counts: dict[str, int] = {}
