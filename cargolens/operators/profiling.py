@@ -8,6 +8,7 @@ of them instead of one scan per column.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -141,17 +142,22 @@ def mixed_kinds(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def glimpse(df: DataFrame, exclude_from_repeats: Sequence[str] = ()) -> DataFrame:
     """Per column: SQL type, missing and distinct counts, numeric range, a sample
     value, and the table's repeated rows (rows minus distinct rows over all
-    columns but ``exclude_from_repeats``)."""
+    columns but ``exclude_from_repeats``).
+
+    Distinct values are counted column by column, each from a scan of that column
+    alone. Counting them in one aggregate would copy every row once for each column.
+    """
     dtypes = dict(df.dtypes)
     cols = df.columns
     present = {c: F.when(~is_missing(c, dtypes[c]), F.col(c)) for c in cols}
     stats = df.agg(
         *[F.count_if(is_missing(c, dtypes[c])).alias(f"m_{i}") for i, c in enumerate(cols)],
-        *[F.count_distinct(present[c]).alias(f"d_{i}") for i, c in enumerate(cols)],
         *[F.min(present[c]).alias(f"lo_{i}") for i, c in enumerate(cols) if dtypes[c] == "double"],
         *[F.max(present[c]).alias(f"hi_{i}") for i, c in enumerate(cols) if dtypes[c] == "double"],
         *[F.any_value(present[c], True).cast("string").alias(f"s_{i}") for i, c in enumerate(cols)],
     )
+    values = [df.select(present[c].alias("value")).distinct().agg(F.lit(i).alias("i"), F.count("value").alias("n")) for i, c in enumerate(cols)]
+    distinct = reduce(DataFrame.union, values).agg(*[F.sum(F.when(F.col("i") == i, F.col("n"))).alias(f"d_{i}") for i in range(len(cols))])
     payload = [c for c in cols if c not in exclude_from_repeats]
     repeats = df.groupBy(*payload).agg(F.count(F.lit(1)).alias("_c")).agg(
         (F.sum("_c") - F.count(F.lit(1))).cast("bigint").alias("repeats")
@@ -170,7 +176,7 @@ def glimpse(df: DataFrame, exclude_from_repeats: Sequence[str] = ()) -> DataFram
                 F.col(f"s_{i}").alias("sample"),
             )
         )
-    long = stats.select(F.explode(F.array(*items)).alias("_p")).select("_p.*")
+    long = stats.join(F.broadcast(distinct)).select(F.explode(F.array(*items)).alias("_p")).select("_p.*")
     return (
         long.withColumn("_one", F.lit(1))
         .join(F.broadcast(repeats.withColumn("_one", F.lit(1))), "_one")
