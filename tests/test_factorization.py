@@ -25,3 +25,11 @@ def test_fit_equals_that_of_mllib(spark):
     assert abs(ours.intercept - mllib.intercept) < 1e-3
     a, b = ([r.pred for r in m.transform(df).orderBy("id").collect()] for m in (ours, mllib))
     assert np.allclose(a, b, atol=1e-2)
+
+
+def test_fit_with_rare_features_equals_that_of_mllib(spark):
+    df = _rows(spark, 600, 900)
+    ours = fit_factorization_machine(df, "features", "label", "pred", 900, 4, 5, 0.05, 0.001, 42)
+    mllib = FMRegressor(factorSize=4, maxIter=5, stepSize=0.05, regParam=0.001, solver="adamW", seed=42, predictionCol="pred").fit(df)
+    a, b = ([r.pred for r in m.transform(df).orderBy("id").collect()] for m in (ours, mllib))
+    assert np.allclose(a, b, atol=1e-2)
